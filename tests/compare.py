@@ -1,0 +1,69 @@
+"""Compare a Spark DataFrame with a DuckDB statement, ignoring row order."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+
+import duckdb
+from pyspark.sql import DataFrame
+
+RAW_VIEWS = ["raw_students", "raw_payments", "raw_lessons", "inbound_lines"]
+
+
+def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for name in RAW_VIEWS:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, decimal.Decimal)):
+        return float(v)
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((v is None, type(v).__name__, v if v is not None else 0) for v in row)
+
+
+def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    return a == b
+
+
+def diff_rows(cols_a, rows_a, cols_b, rows_b, limit: int = 5) -> list[str]:
+    if list(cols_a) != list(cols_b):
+        return [f"columns differ: {cols_a} vs {cols_b}"]
+    problems = []
+    if len(rows_a) != len(rows_b):
+        problems.append(f"row counts differ: {len(rows_a)} vs {len(rows_b)}")
+    a = sorted((tuple(_norm(v) for v in r) for r in rows_a), key=_key)
+    b = sorted((tuple(_norm(v) for v in r) for r in rows_b), key=_key)
+    for ra, rb in zip(a, b):
+        if not all(_close(x, y) for x, y in zip(ra, rb)):
+            bad = [(c, x, y) for c, x, y in zip(cols_a, ra, rb) if not _close(x, y)]
+            problems.append(f"differs at {bad[:4]}; spark={ra[:5]} duck={rb[:5]}")
+            if len(problems) >= limit:
+                break
+    return problems
+
+
+def diff_against_duckdb(df: DataFrame, source_dir: str, sql: str) -> list[str]:
+    cols_b, rows_b = duckdb_rows(source_dir, sql)
+    return diff_rows(df.columns, [tuple(r) for r in df.collect()], cols_b, rows_b)
