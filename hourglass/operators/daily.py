@@ -291,10 +291,20 @@ def cycle_facts(
     """All cycle-grain inputs of the daily table; with `students`, only their cycles."""
     facts = with_cycle_outcomes(cycle_usage_profile(cycles, ledger, cfg), cfg)
     if students is not None:
-        facts = facts.join(students.select("student_id", *STUDENT_ATTRIBUTES), "student_id")
+        facts = attach_students(facts, students)
     return facts
 
 
+def attach_students(facts: DataFrame, students: DataFrame) -> DataFrame:
+    """Keep cycles of known students and add their attributes, at cycle grain.
+
+    The student table grows with the business, so the join is left to the
+    planner: adaptive execution broadcasts it only when its measured size is
+    under the broadcast threshold, and shuffles both sides otherwise.
+    """
+    return facts.join(students.select("student_id", *STUDENT_ATTRIBUTES), "student_id")
+
+
 # --------------------------------------------------------------------------
 # Day grain
 # --------------------------------------------------------------------------

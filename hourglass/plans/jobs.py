@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.config import DEFAULT_CONFIG
-from hourglass.operators import daily
+from hourglass.operators import checks, daily, diagnostics, reports
 from hourglass.operators.allocation import ALLOCATION_COLUMNS, LEDGER_COLUMNS
+from hourglass.plans import build
 from hourglass.plans.models import Models
+from hourglass.session import job_folder
 
 
 def _models(spark: SparkSession, source_dir: str) -> Models:
-    return Models.from_folder(spark, source_dir, DEFAULT_CONFIG)
+    """The model graph over `source_dir`, writing shared models to a fresh run folder."""
+    return Models.from_folder(spark, source_dir, DEFAULT_CONFIG, work_dir=job_folder(spark, "run"))
 
 
 # staging ---------------------------------------------------------------------
@@ -220,3 +223,169 @@ def revenue_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 def breakage_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily breakage table, computed (not written)."""
     return _models(spark, source_dir).mart
+
+
+# reports -------------------------------------------------------------------------
+
+
+# The month the dashboard jobs report on, and the segment choice of the
+# filter job.
+REPORT_MONTH = DEFAULT_CONFIG.as_of.replace(day=1)
+EXAMPLE_FILTER = reports.SegmentFilter(
+    countries=("ES", "US"), personas=(), channels=("Paid", "Direct & Brand"), plan_sizes=(8, 10)
+)
+
+
+def as_of_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.as_of_date(_models(spark, source_dir).mart)
+
+
+def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.filter_options(_models(spark, source_dir).mart)
+
+
+def segment_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = reports.segment_filter(_models(spark, source_dir).mart, EXAMPLE_FILTER)
+    return rows.select(
+        "student_id", "payment_rk", "date_day", "country_code", "persona", "acquisition_channel", "hours_purchased"
+    )
+
+
+def cycle_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.cycle_snapshot(_models(spark, source_dir).mart, REPORT_MONTH)
+
+
+def available_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.available_months(_models(spark, source_dir).mart)
+
+
+def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_trend(_models(spark, source_dir).mart)
+
+
+def cohort_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.cohort_weeks(_models(spark, source_dir).mart)
+
+
+def cohort_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.cohort_evolution(_models(spark, source_dir).mart)
+
+
+def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.overview_kpis(reports.cycle_snapshot(_models(spark, source_dir).mart, REPORT_MONTH))
+
+
+def history_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    mart = _models(spark, source_dir).mart
+    return reports.history_benchmark(reports.cycle_snapshot(mart, REPORT_MONTH), mart, REPORT_MONTH)
+
+
+def segment_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.segment_breakdown(reports.cycle_snapshot(_models(spark, source_dir).mart, REPORT_MONTH))
+
+
+def monthly_kpis_all_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_kpis_all_months(_models(spark, source_dir).mart)
+
+
+def cohort_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.cohort_matrix(_models(spark, source_dir).mart)
+
+
+def monthly_segment_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_segment_trend(_models(spark, source_dir).mart)
+
+
+# checks --------------------------------------------------------------------------
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_unique(_models(spark, source_dir).stg_lessons, "lesson_id")
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_not_null(_models(spark, source_dir).cycles, "student_id")
+
+
+def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return checks.check_relationships(m.cycles, "student_id", m.dim_student, "student_id").select(
+        "payment_id", "student_id", "valid_from"
+    )
+
+
+def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_unique_combination(_models(spark, source_dir).ledger, ["lesson_id", "payment_rk"])
+
+
+def check_expression(spark: SparkSession, source_dir: str) -> DataFrame:
+    ledger = _models(spark, source_dir).ledger.select(LEDGER_COLUMNS)
+    return checks.check_expression(ledger, F.col("remaining_cycle_hours") >= 0)
+
+
+def check_max_occurrences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_max_occurrences(_models(spark, source_dir).ledger, "lesson_id", 2)
+
+
+def mart_properties(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return checks.mart_properties(m.mart, m.cfg.trailing_cycles)
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build.quality_report_for(spark, source_dir, job_folder(spark, "quality_report"))
+
+
+# diagnostics ---------------------------------------------------------------------
+
+
+def lesson_cover_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.lesson_cover_profile(_models(spark, source_dir).matches)
+
+
+def uncovered_lessons(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.uncovered_lessons(_models(spark, source_dir).matches)
+
+
+def split_lesson_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return diagnostics.split_lesson_reconciliation(m.ledger, m.matches)
+
+
+def overdrawn_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return diagnostics.overdrawn_cycles(m.ledger, m.cycles)
+
+
+def end_date_lessons(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.end_date_lessons(_models(spark, source_dir).ledger)
+
+
+def forecast_error_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.forecast_error_by_day(_models(spark, source_dir).mart)
+
+
+def student_lifetime_breakage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.student_lifetime_breakage(_models(spark, source_dir).mart)
+
+
+# builds ----------------------------------------------------------------------------
+
+
+def build_core_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build.build_core_tables(spark, source_dir, job_folder(spark, "core"))
+
+
+def build_breakage_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build.build_breakage_mart(spark, source_dir, job_folder(spark, "mart"))
+
+
+def build_all_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build.build_all_models(spark, source_dir, job_folder(spark, "models"))
+
+
+def publish_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hourglass.sources.tables import publish_table
+
+    path = f"{job_folder(spark, 'publish')}/fct_student_paid_hours"
+    return publish_table(_models(spark, source_dir).cycles, path)

@@ -1,4 +1,12 @@
-"""The model graph of one build, assembled lazily from the raw tables."""
+"""The model graph of one build, assembled lazily from the raw tables.
+
+With a `work_dir`, the models that many later steps read (cycles, lesson
+matches, ledger, cycle facts, daily table) are written there as Parquet
+once and read back.  That cuts the lineage at model boundaries: later plans
+start from files instead of re-deriving, and a lost executor costs a stage,
+not the whole chain.  `work_dir` must be storage every executor can reach
+(see `hourglass.session.job_folder`).
+"""
 
 from __future__ import annotations
 
@@ -9,19 +17,38 @@ from pyspark.sql import DataFrame, SparkSession
 from hourglass.config import DEFAULT_CONFIG, BreakageConfig
 from hourglass.operators import allocation, cycles, daily, staging
 from hourglass.sources.raw import RawTables, read_raw_tables
+from hourglass.sources.tables import publish_table
 
 
 class Models:
-    """Named models of one build.  Each property is a lazy DataFrame."""
-
-    def __init__(self, spark: SparkSession, raw: RawTables, cfg: BreakageConfig = DEFAULT_CONFIG):
+    """Named models of one build.  Each property is a DataFrame."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw: RawTables,
+        cfg: BreakageConfig = DEFAULT_CONFIG,
+        work_dir: str | None = None,
+    ):
         self.spark = spark
         self.raw = raw
         self.cfg = cfg
+        self.work_dir = work_dir.rstrip("/") if work_dir else None
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, source_dir: str, cfg: BreakageConfig = DEFAULT_CONFIG) -> "Models":
-        return cls(spark, read_raw_tables(spark, source_dir), cfg)
+    def from_folder(
+        cls,
+        spark: SparkSession,
+        source_dir: str,
+        cfg: BreakageConfig = DEFAULT_CONFIG,
+        work_dir: str | None = None,
+    ) -> "Models":
+        return cls(spark, read_raw_tables(spark, source_dir), cfg, work_dir)
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        if self.work_dir is None:
+            return df
+        return publish_table(df, f"{self.work_dir}/{name}")
 
     # staging -------------------------------------------------------------
     @cached_property
@@ -39,19 +66,19 @@ class Models:
     # core ----------------------------------------------------------------
     @cached_property
     def dim_date(self) -> DataFrame:
-        return cycles.date_dimension(self.spark, self.cfg)
+        return self._keep(cycles.date_dimension(self.spark, self.cfg), "dim_date")
 
     @cached_property
     def cycles(self) -> DataFrame:
-        return cycles.payment_cycles(self.raw.payments, self.cfg)
+        return self._keep(cycles.payment_cycles(self.raw.payments, self.cfg), "fct_student_paid_hours")
 
     @cached_property
     def dim_student(self) -> DataFrame:
-        return cycles.student_dimension(self.raw.students, self.cycles, self.cfg)
+        return self._keep(cycles.student_dimension(self.raw.students, self.cycles, self.cfg), "dim_student")
 
     @cached_property
     def matches(self) -> DataFrame:
-        return allocation.match_lessons(self.raw.lessons, self.cycles)
+        return self._keep(allocation.match_lessons(self.raw.lessons, self.cycles), "lesson_cycle_matches")
 
     @cached_property
     def singles(self) -> DataFrame:
@@ -74,8 +101,13 @@ class Models:
         return allocation.lesson_allocations(self.singles, self.split)
 
     @cached_property
+    def ledger_full(self) -> DataFrame:
+        """The ledger with the cycle's hours kept under their cycle name too."""
+        return self._keep(allocation.lesson_ledger(self.allocations), "fct_lessons")
+
+    @property
     def ledger(self) -> DataFrame:
-        return allocation.lesson_ledger(self.allocations)
+        return self.ledger_full.select(allocation.LEDGER_COLUMNS)
 
     # daily ---------------------------------------------------------------
     @cached_property
@@ -85,7 +117,7 @@ class Models:
     @cached_property
     def all_cycle_facts(self) -> DataFrame:
         """Cycle facts of every cycle with day rows, students known or not."""
-        return daily.with_cycle_outcomes(self.profile, self.cfg)
+        return self._keep(daily.with_cycle_outcomes(self.profile, self.cfg), "cycle_facts")
 
     @cached_property
     def all_days(self) -> DataFrame:
@@ -93,4 +125,5 @@ class Models:
 
     @cached_property
     def mart(self) -> DataFrame:
-        return daily.breakage_daily(self.cycles, self.ledger, self.dim_student, self.cfg)
+        facts = daily.attach_students(self.all_cycle_facts, self.dim_student)
+        return self._keep(daily.breakage_days(facts, self.cfg).select(daily.MART_COLUMNS), "student_breakage_daily")

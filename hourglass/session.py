@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master.startswith("local"):
+        # In local mode the driver JVM is the only executor.
+        builder = builder.config("spark.driver.memory", "16g")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -33,11 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
     Jobs write intermediate and published tables below it, because on a
-    cluster it is the storage every executor can reach.  It must be set.
+    cluster it is the storage every executor can reach.  Only a local-mode
+    session without the setting gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        root = tempfile.mkdtemp(prefix="hourglass-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
