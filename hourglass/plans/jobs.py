@@ -389,3 +389,106 @@ def publish_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
     path = f"{job_folder(spark, 'publish')}/fct_student_paid_hours"
     return publish_table(_models(spark, source_dir).cycles, path)
+
+
+# delivered files -------------------------------------------------------------------
+
+
+def _inbound(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hourglass.sources.raw import read_table
+
+    return read_table(spark, source_dir, "inbound_lines")
+
+
+def _load_files(spark: SparkSession, source_dir: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Parse delivered lines of one kind; write valid rows and quarantine, return both read back."""
+    from hourglass.sources import delivered
+    from hourglass.sources.tables import publish_table
+
+    lines = _inbound(spark, source_dir)
+    parsed = delivered.parse_lesson_lines(lines) if kind == "lessons" else delivered.parse_payment_lines(lines)
+    folder = job_folder(spark, f"{kind}_files")
+    valid = publish_table(parsed.valid, f"{folder}/valid")
+    quarantine = publish_table(parsed.quarantine, f"{folder}/quarantine")
+    return valid, quarantine
+
+
+def load_lesson_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load_files(spark, source_dir, "lessons")[0]
+
+
+def load_payment_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load_files(spark, source_dir, "payments")[0]
+
+
+def feed_upsert_lessons(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hourglass.operators import feeds
+    from hourglass.sources.raw import read_table
+    from hourglass.sources.tables import publish_table
+
+    valid, _ = _load_files(spark, source_dir, "lessons")
+    merged = feeds.upsert_lessons(read_table(spark, source_dir, "raw_lessons"), valid)
+    return publish_table(merged, f"{job_folder(spark, 'feeds')}/raw_lessons")
+
+
+def feed_upsert_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hourglass.operators import feeds
+    from hourglass.sources.raw import read_table
+    from hourglass.sources.tables import publish_table
+
+    valid, _ = _load_files(spark, source_dir, "payments")
+    merged = feeds.upsert_payments(read_table(spark, source_dir, "raw_payments"), valid)
+    return publish_table(merged, f"{job_folder(spark, 'feeds')}/raw_payments")
+
+
+# approximations, replay and backtest -----------------------------------------------
+
+
+def approx_distinct_students_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hourglass.operators import sketches
+
+    return sketches.approx_distinct_students_by_segment(_models(spark, source_dir).mart)
+
+
+def approx_breakage_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hourglass.operators import sketches
+
+    return sketches.approx_breakage_quantiles(_models(spark, source_dir).mart)
+
+
+def approx_top_students_by_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hourglass.operators import sketches
+    from hourglass.sources.raw import read_table
+
+    return sketches.top_students_by_hours(read_table(spark, source_dir, "raw_lessons"))
+
+
+# Reporting dates of the replay: every month end from the first month of
+# payments to the month before the reporting date, then the reporting date.
+REPLAY_FIRST_MONTH = DEFAULT_CONFIG.as_of.replace(year=DEFAULT_CONFIG.as_of.year - 1, month=3, day=1)
+
+
+def replay_dates() -> list:
+    import datetime as dt
+
+    from hourglass.operators.backtest import month_end_dates
+
+    last_month_end = DEFAULT_CONFIG.as_of.replace(day=1) - dt.timedelta(days=1)
+    return month_end_dates(REPLAY_FIRST_MONTH, last_month_end) + [DEFAULT_CONFIG.as_of]
+
+
+def as_of_replay_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hourglass.operators import backtest
+
+    m = _models(spark, source_dir)
+    known = m.dim_student.select("student_id")
+    profile = m.profile.join(known, "student_id", "left_semi")
+    return backtest.as_of_replay(profile, replay_dates(), m.cfg)
+
+
+def point_in_time_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hourglass.operators import backtest
+
+    m = _models(spark, source_dir)
+    facts = m.all_cycle_facts.join(m.dim_student.select("student_id"), "student_id", "left_semi")
+    return backtest.point_in_time_backtest(facts, m.mart, m.cfg)
