@@ -492,3 +492,27 @@ def point_in_time_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
     facts = m.all_cycle_facts.join(m.dim_student.select("student_id"), "student_id", "left_semi")
     return backtest.point_in_time_backtest(facts, m.mart, m.cfg)
+
+
+# database export and learned forecast ----------------------------------------------
+
+
+def jdbc_mart_roundtrip(spark: SparkSession, source_dir: str, url: str | None = None) -> DataFrame:
+    """Export the daily table over JDBC and read it back.
+
+    Without a URL the database is a private in-memory Derby database inside
+    this process; pass a real database URL to export elsewhere.
+    """
+    from hourglass.sources import jdbc
+
+    mart = _models(spark, source_dir).mart
+    driver = jdbc.DERBY_DRIVER if url is None else None
+    return jdbc.jdbc_roundtrip(
+        mart, url or jdbc.embedded_derby_url(), "student_breakage_daily", driver, key="student_id"
+    )
+
+
+def learned_breakage_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hourglass.operators import forecast
+
+    return forecast.learned_breakage_forecast(_models(spark, source_dir).mart)
