@@ -1,0 +1,21 @@
+"""Every model against its plain DuckDB statement, on the small and the odd tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from hourglass.plans import jobs
+from hourglass.plans.model_sql import MODEL_SELECTS, model_sql
+from tests.compare import diff_against_duckdb
+
+JOB_FOR = {"build_breakage_mart": jobs.breakage_mart}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", list(MODEL_SELECTS))
+def test_model_matches_duckdb(spark, shared_models, data_root, folder, name):
+    source = os.path.join(data_root, folder)
+    df = JOB_FOR.get(name, getattr(jobs, name, None))(spark, source)
+    assert diff_against_duckdb(df, source, model_sql(name)) == []
