@@ -368,3 +368,51 @@ def cohort_evolution(mart: DataFrame, week: DataFrame | dt.date | None = None) -
         "n_cycles",
         size.alias("cohort_size"),
     )
+
+
+# ------------------------------------------------------------------------------
+# The report set of one page view
+# ------------------------------------------------------------------------------
+
+
+def report_set(
+    mart: DataFrame, month: dt.date, filters: SegmentFilter = SegmentFilter()
+) -> dict[str, DataFrame]:
+    """Every report of one page view: a month and segment choices.
+
+    The as-of date and the filter options describe the whole table; every
+    other report reads only the rows that match the filters.  The month's
+    snapshot is shared by the KPIs, the benchmark and the segments.
+    """
+    rows = segment_filter(mart, filters)
+    snapshot = cycle_snapshot(rows, month)
+    return {
+        "as_of_date": as_of_date(mart),
+        "filter_options": filter_options(mart),
+        "available_months": available_months(rows),
+        "cycle_snapshot": snapshot,
+        "overview_kpis": overview_kpis(snapshot),
+        "history_benchmark": history_benchmark(snapshot, mart, month),
+        "monthly_trend": monthly_trend(rows),
+        "cohort_weeks": cohort_weeks(rows),
+        "cohort_evolution": cohort_evolution(rows),
+        "segment_breakdown": segment_breakdown(snapshot),
+    }
+
+
+def report_bundle(reports_by_name: dict[str, DataFrame]) -> DataFrame:
+    """All reports as one table of (report, row as JSON).
+
+    Each report keeps its own columns inside the JSON text, so one result
+    carries a whole page view.  No report is numbered or sorted here: the
+    snapshot grows with the business, and ordering it would gather it into
+    one task; a reader sorts what it displays.
+    """
+    parts = [
+        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"))
+        for name, df in reports_by_name.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -376,6 +376,12 @@ def build_core_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.build_core_tables(spark, source_dir, job_folder(spark, "core"))
 
 
+def dashboard_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The report set of one page view (the as-of month, example filters) as one table."""
+    mart = _models(spark, source_dir).mart
+    return reports.report_bundle(reports.report_set(mart, REPORT_MONTH, EXAMPLE_FILTER))
+
+
 def build_breakage_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.build_breakage_mart(spark, source_dir, job_folder(spark, "mart"))
 

@@ -105,3 +105,23 @@ def test_filters(mart):
     assert {r.student_id for r in kept.select("student_id").distinct().collect()} == {1}
     none = reports.segment_filter(mart, reports.SegmentFilter(countries=("es",)))
     assert none.count() == 0
+
+
+def test_report_set_of_one_view(mart):
+    import json
+
+    view = reports.report_set(mart, APRIL, reports.SegmentFilter(personas=("exam_prepper",)))
+    bundle = reports.report_bundle(view).collect()
+    by_report: dict[str, list[dict]] = {}
+    for r in bundle:
+        by_report.setdefault(r.report, []).append(json.loads(r.row))
+    # April has no closed cycle, so the segment breakdown is the one empty report.
+    assert set(by_report) == set(view) - {"segment_breakdown"}
+    assert by_report["as_of_date"] == [{"as_of_date": "2026-04-17"}]
+    kpis = by_report["overview_kpis"][0]
+    assert kpis["estimated_breakage_usd"] == pytest.approx(95) and kpis["n_open_cycles"] == 1
+    # The filter keeps only student 2, so January (student 1) leaves the trend.
+    assert {t["breakage_month"] for t in by_report["monthly_trend"]} == {"2026-03-01", "2026-04-01"}
+    # Options describe the whole table, filters or not.
+    personas = {o["value"] for o in by_report["filter_options"] if o["dimension"] == "persona"}
+    assert personas == {"relocator", "exam_prepper"}
