@@ -129,3 +129,10 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
     return joined.withColumn("n_copies", F.col("copies") + once_more.cast("int")).select(
         *[docs[c] for c in docs.columns], "source_size", "target", "n_copies"
     )
+
+
+def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, each as often as the mix takes it."""
+    packed = docs.select("doc_id", "source", F.struct(*docs.columns).alias("document"))
+    repeated = with_copies(packed, plan).where("n_copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
+    return repeated.select("document.*")

@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm import decontamination, language, mixing, token_table, toxicity, url_filter
+from hourglass.llm import (
+    decontamination,
+    language,
+    mixing,
+    phrase_dedup,
+    set_join,
+    suffix_dedup,
+    token_table,
+    toxicity,
+    url_filter,
+    vector_join,
+)
 from hourglass.sources.scratch import Scratch
 
 # What URLs are judged by before any mined rule: the longest that fits wins.
@@ -44,19 +55,22 @@ def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return token_table.read_token_table(table)
 
 
-def labelled_texts(spark: SparkSession, folder: str, fold: int = 1) -> DataFrame:
-    """Stored examples outside the held-out third: doc_id, text, toxic."""
-    labels = read(spark, folder, "labels").where(F.col("toxic").isNotNull() & (fold_of(F.col("doc_id"), 3) != fold))
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Lexicon and weights learned from `docs` by those of `labels` outside the held-out third."""
+    known = labels.where(F.col("toxic").isNotNull() & (fold_of(F.col("doc_id"), 3) != 1))
     # Choosing labels before they meet the texts keeps most texts out of the join.
-    chosen = toxicity.sampled(labels.select("doc_id", "toxic"))
-    texts = read(spark, folder, "documents").select("doc_id", "text")
-    return Scratch(spark, "toxicity").save(texts.join(chosen, "doc_id"))
+    chosen = toxicity.sampled(known.select("doc_id", "toxic"))
+    scratch = Scratch(docs.sparkSession, "toxicity")
+    examples = scratch.save(docs.select("doc_id", "text").join(chosen, "doc_id"))
+    model = toxicity.fit_toxicity(examples)
+    scratch.drop(examples)
+    return model
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned without the held-out third."""
-    model = toxicity.fit_toxicity(labelled_texts(spark, folder))
-    scored = toxicity.score_toxicity(read(spark, folder, "documents"), model)
+    docs = read(spark, folder, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, read(spark, folder, "labels")))
     return scored.select(
         "doc_id",
         (fold_of(F.col("doc_id"), 3) == 1).alias("held_out"),
@@ -100,3 +114,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sizes = Scratch(spark, "source_mix").save(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
     mixed = mixing.with_copies(sizes, mixing.mix_plan(sizes))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("n_copies") * F.col("size")).alias("taken"), "source")
+
+
+def recurring_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 or more words that occur more than once, by document and place."""
+    return suffix_dedup.recurring_passages(read(spark, folder, "documents"))
+
+
+def phrase_free_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the passages of 35 or more words that recur."""
+    return phrase_dedup.remove_recurring(read(spark, folder, "documents")).drop("kept")
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near copies each embedding has, and which one stays of each group."""
+    return vector_join.near_vectors(read(spark, folder, "embeddings"))
+
+
+def near_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are nearly the same."""
+    return set_join.near_duplicates(read(spark, folder, "documents"))

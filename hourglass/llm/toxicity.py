@@ -336,20 +336,31 @@ def _fit_weights(cells: list, ridge: float = 0.1) -> np.ndarray:
     return weights
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns `keep` of each document, with score and the counts of FEATURES."""
+def _chances(model: ToxicityModel, features: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(_design(features) @ model.weights, -30, 30)))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """One row per document (doc_id, text): doc_id, score, and the counts of FEATURES."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "scored_text"):
-            features = hit_features(shared.value.automaton, part.column("scored_text"))
-            chance = 1 / (1 + np.exp(-np.clip(_design(features) @ shared.value.weights, -30, 30)))
-            yield pa.RecordBatch.from_arrays(
-                [*(part.column(name) for name in keep), pa.array(chance), *(pa.array(column) for column in features.T)],
-                names=[*keep, "score", *FEATURES],
-            )
-
-    schema = docs.select(*keep).schema.add("score", "double")
-    for name in FEATURES:
-        schema = schema.add(name, "long")
-    return docs.select(*keep, F.col("text").alias("scored_text")).mapInArrow(score, schema)
+        for part in slices(batches, "text"):
+            features = hit_features(shared.value.automaton, part.column("text"))
+            columns = [pa.array(_chances(shared.value, features)), *(pa.array(column) for column in features.T)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", "score", *FEATURES])
+
+    counts = "".join(f", {name} long" for name in FEATURES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, f"doc_id long, score double{counts}")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose text scores below `toxic_from`."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            chances = _chances(shared.value, hit_features(shared.value.automaton, part.column("text")))
+            yield part.filter(pa.array(chances < toxic_from))
+
+    return docs.mapInArrow(keep, docs.schema)
