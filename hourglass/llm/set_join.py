@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from hourglass.llm.components import connected_components
 from hourglass.llm.recurrence import Corpus, ask_recurring, each_block, recurring
-from hourglass.llm.words import LOWER_CASE, mix, split_words
+from hourglass.llm.words import LOWER_CASE, mix, slices, split_words
 from hourglass.sources.scratch import Scratch
 
 SHINGLE_WORDS = 5
@@ -88,6 +89,18 @@ def partition(differences: int) -> tuple[int, int, int]:
     return -(-(differences + 1) // 2) + SPARE_GROUPS, 3, 1
 
 
+@lru_cache(maxsize=1024)
+def _plan(band: int, high: int) -> tuple[int, int, int, int, np.ndarray] | None:
+    """Of the sets up to size `high` of a band: most differences, groups, cells, cells left out, names of signatures."""
+    differences = 2 * high * (100 - LEAST_PERCENT) // (100 + LEAST_PERCENT)
+    if not differences:
+        return None
+    n_groups, n_cells, left_out = partition(differences)
+    n_ways = comb(n_cells, left_out)
+    names = np.arange(1, n_groups * n_ways + 1, dtype=np.uint64) + np.uint64(band << 32)
+    return differences, n_groups, n_cells, left_out, mix(names).reshape(n_groups, n_ways)
+
+
 def signatures(members: np.ndarray) -> np.ndarray:
     """A set's signatures for its own size band and for the next one."""
     if not len(members):
@@ -95,23 +108,22 @@ def signatures(members: np.ndarray) -> np.ndarray:
     band, _, high = size_band(len(members))
     found = []
     for number, most in ((band, high), (band + 1, size_band(high + 1)[2])):
-        differences = 2 * most * (100 - LEAST_PERCENT) // (100 + LEAST_PERCENT)
-        if not differences:
+        if not (plan := _plan(number, most)):
             continue
-        n_groups, n_cells, left_out = partition(differences)
+        differences, n_groups, n_cells, left_out, names = plan
         mixed = mix(members + np.uint64(number))
         cells = np.zeros(n_groups * n_cells, np.uint64)
-        np.add.at(cells, (mixed >> np.uint64(32)) % np.uint64(len(cells)), mixed)
+        np.add.at(cells, ((mixed >> np.uint64(32)) % np.uint64(len(cells))).astype(np.int64), mixed)
         cells = cells.reshape(n_groups, n_cells)
-        kept = np.stack([cells[:, list(c)].sum(axis=1) for c in combinations(range(n_cells), n_cells - left_out)], axis=1)
-        names = np.arange(1, kept.size + 1, dtype=np.uint64).reshape(kept.shape) + np.uint64(number << 32)
-        own = mix(kept + mix(names))
+        gone = cells if left_out == 1 else np.stack([cells[:, c].sum(axis=1) for c in map(list, combinations(range(n_cells), left_out))], axis=1)
+        kept = cells.sum(axis=1)[:, None] - gone
+        own = mix(kept + names)
         empty = kept == 0
         # Similar sets agree in more groups than are spared, so with few empty
         # signatures they share one that is not.
         spared = SPARE_EMPTY if differences > FEW else 0
         found.append(own[~empty] if empty.any(axis=1).sum() <= spared else own.reshape(-1))
-    return np.unique(np.concatenate(found)) if found else members[:0]
+    return np.concatenate(found) if found else members[:0]
 
 
 def are_similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -269,7 +281,7 @@ def _compared(corpus: Corpus, groups: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, ids, sets = None, [], []
-        for batch in batches:
+        for batch in slices(batches, "text"):
             own = shingle_sets(batch.column("text"))
             keys = zip(*(batch.column(name).to_pylist() for name in ("group", "low", "high")), strict=True)
             for key, doc_id, members in zip(keys, batch.column("id").to_pylist(), own, strict=True):
