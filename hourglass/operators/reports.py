@@ -244,8 +244,12 @@ def history_benchmark(snapshot: DataFrame, mart: DataFrame, month: dt.date) -> D
     )
 
 
-def monthly_trend(mart: DataFrame) -> DataFrame:
-    """Breakage dollars per month of cycle end, actual where known, up to the as-of month."""
+def monthly_trend(mart: DataFrame, today: dt.date | None = None) -> DataFrame:
+    """Breakage dollars per month of cycle end, actual where known, up to the month of `today`.
+
+    Without `today` it is the latest day of `mart`; pass it where `mart` has
+    only some segments, which may have no row on that day.
+    """
     snap = all_month_snapshots(mart)
     per_month = snap.groupBy("month_start").agg(
         F.sum(F.coalesce(F.col("actual_breakage_usd"), F.col("predicted_breakage_usd"))).alias(
@@ -254,7 +258,8 @@ def monthly_trend(mart: DataFrame) -> DataFrame:
         F.count("*").alias("n_cycles"),
         F.max("date_day").alias("_max_day"),
     )
-    as_of_month = F.trunc(F.max("_max_day").over(Window.partitionBy()), "month")
+    latest = F.max("_max_day").over(Window.partitionBy()) if today is None else F.lit(today)
+    as_of_month = F.trunc(latest, "month")
     with_month = per_month.withColumn("_as_of_month", as_of_month)
     return with_month.where(F.col("month_start") <= F.col("_as_of_month")).select(
         F.col("month_start").alias("breakage_month"),
@@ -348,17 +353,16 @@ def cohort_matrix(mart: DataFrame) -> DataFrame:
     )
 
 
-def cohort_evolution(mart: DataFrame, week: DataFrame | dt.date | None = None) -> DataFrame:
+def default_week(mart: DataFrame) -> dt.date | None:
+    """The week marked in `cohort_weeks`; None for an empty table."""
+    row = cohort_weeks(mart).where("is_default").first()
+    return row and row.cohort_week
+
+
+def cohort_evolution(mart: DataFrame, week: dt.date | None = None) -> DataFrame:
     """One cohort week's evolution; by default the week marked in `cohort_weeks`."""
-    if week is None:
-        chosen = cohort_weeks(mart).where("is_default").select("cohort_week")
-    elif isinstance(week, dt.date):
-        chosen = mart.sparkSession.createDataFrame([(week,)], "cohort_week date")
-    else:
-        chosen = week
-    rows = mart.withColumn("cohort_week", monday_week_start(F.col("cycle_start_date"))).join(
-        F.broadcast(chosen), "cohort_week"
-    )
+    chosen = F.lit(week or default_week(mart)).cast("date")
+    rows = mart.where(monday_week_start(F.col("cycle_start_date")) == chosen)
     grouped = rows.groupBy("days_elapsed_in_cycle").agg(*_cohort_aggs())
     size = F.max("n_cycles").over(Window.partitionBy())
     return grouped.select(
@@ -380,8 +384,9 @@ def report_set(
 ) -> dict[str, DataFrame]:
     """Every report of one page view: a month and segment choices.
 
-    The as-of date and the filter options describe the whole table; every
-    other report reads only the rows that match the filters.  The month's
+    The as-of date, the filter options and the choice of months and weeks
+    describe the whole table; every other report reads only the rows that match
+    the filters.  The month's
     snapshot is shared by the KPIs, the benchmark and the segments.
     """
     rows = segment_filter(mart, filters)
@@ -389,13 +394,13 @@ def report_set(
     return {
         "as_of_date": as_of_date(mart),
         "filter_options": filter_options(mart),
-        "available_months": available_months(rows),
+        "available_months": available_months(mart),
         "cycle_snapshot": snapshot,
         "overview_kpis": overview_kpis(snapshot),
         "history_benchmark": history_benchmark(snapshot, mart, month),
-        "monthly_trend": monthly_trend(rows),
-        "cohort_weeks": cohort_weeks(rows),
-        "cohort_evolution": cohort_evolution(rows),
+        "monthly_trend": monthly_trend(rows, as_of_date(mart).first().as_of_date),
+        "cohort_weeks": cohort_weeks(mart),
+        "cohort_evolution": cohort_evolution(rows, default_week(mart)),
         "segment_breakdown": segment_breakdown(snapshot),
     }
 

@@ -115,8 +115,9 @@ def test_report_set_of_one_view(mart):
     by_report: dict[str, list[dict]] = {}
     for r in bundle:
         by_report.setdefault(r.report, []).append(json.loads(r.row))
-    # April has no closed cycle, so the segment breakdown is the one empty report.
-    assert set(by_report) == set(view) - {"segment_breakdown"}
+    # April has no closed cycle, and in the whole table's default week only the
+    # other persona started one, so two reports are empty.
+    assert set(by_report) == set(view) - {"segment_breakdown", "cohort_evolution"}
     assert by_report["as_of_date"] == [{"as_of_date": "2026-04-17"}]
     kpis = by_report["overview_kpis"][0]
     assert kpis["estimated_breakage_usd"] == pytest.approx(95) and kpis["n_open_cycles"] == 1
@@ -125,3 +126,14 @@ def test_report_set_of_one_view(mart):
     # Options describe the whole table, filters or not.
     personas = {o["value"] for o in by_report["filter_options"] if o["dimension"] == "persona"}
     assert personas == {"relocator", "exam_prepper"}
+
+
+def test_report_set_takes_today_months_and_weeks_from_the_whole_table(mart):
+    # Student 1's only cycle ended in January, long before the reporting date.
+    only_relocators = reports.SegmentFilter(personas=("relocator",))
+    found = reports.report_set(mart, APRIL, only_relocators)
+    assert {r.breakage_month: r.is_current_month for r in found["monthly_trend"].collect()} == {dt.date(2026, 1, 1): False}
+    months = {r.month_start: r.is_default for r in found["available_months"].collect()}
+    assert months == {dt.date(2026, 1, 1): False, MARCH: False, APRIL: True}
+    assert found["cohort_weeks"].exceptAll(reports.cohort_weeks(mart)).count() == 0
+    assert found["cohort_weeks"].count() == 3
