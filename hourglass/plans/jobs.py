@@ -8,6 +8,8 @@ its DataFrame with the documented columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,16 @@ from hourglass.operators import checks, daily, diagnostics, reports
 from hourglass.operators.allocation import ALLOCATION_COLUMNS, LEDGER_COLUMNS
 from hourglass.plans import build
 from hourglass.plans.models import Models
-from hourglass.session import job_folder
+from hourglass.session import job_folder, table_location
+from hourglass.sources.tables import complete_version, new_version, replace_table
+
+
+def _published(spark: SparkSession, source_dir: str, name: str, build_into: Callable) -> DataFrame:
+    """Build a set of tables into a new version of `name` and make it the current one."""
+    folder = new_version(spark, table_location(spark, name))
+    result = build_into(spark, source_dir, folder)
+    complete_version(spark, folder)
+    return result
 
 
 def _models(spark: SparkSession, source_dir: str) -> Models:
@@ -373,7 +384,7 @@ def student_lifetime_breakage(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def build_core_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build.build_core_tables(spark, source_dir, job_folder(spark, "core"))
+    return _published(spark, source_dir, "core_tables", build.build_core_tables)
 
 
 def dashboard_reports(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -383,18 +394,15 @@ def dashboard_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_breakage_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build.build_breakage_mart(spark, source_dir, job_folder(spark, "mart"))
+    return _published(spark, source_dir, "breakage_mart", build.build_breakage_mart)
 
 
 def build_all_models(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build.build_all_models(spark, source_dir, job_folder(spark, "models"))
+    return _published(spark, source_dir, "all_models", build.build_all_models)
 
 
 def publish_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hourglass.sources.tables import publish_table
-
-    path = f"{job_folder(spark, 'publish')}/fct_student_paid_hours"
-    return publish_table(_models(spark, source_dir).cycles, path)
+    return replace_table(_models(spark, source_dir).cycles, table_location(spark, "fct_student_paid_hours"))
 
 
 # delivered files -------------------------------------------------------------------
@@ -430,21 +438,19 @@ def load_payment_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def feed_upsert_lessons(spark: SparkSession, source_dir: str) -> DataFrame:
     from hourglass.operators import feeds
     from hourglass.sources.raw import read_table
-    from hourglass.sources.tables import publish_table
 
     valid, _ = _load_files(spark, source_dir, "lessons")
     merged = feeds.upsert_lessons(read_table(spark, source_dir, "raw_lessons"), valid)
-    return publish_table(merged, f"{job_folder(spark, 'feeds')}/raw_lessons")
+    return replace_table(merged, table_location(spark, "raw_lessons"))
 
 
 def feed_upsert_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     from hourglass.operators import feeds
     from hourglass.sources.raw import read_table
-    from hourglass.sources.tables import publish_table
 
     valid, _ = _load_files(spark, source_dir, "payments")
     merged = feeds.upsert_payments(read_table(spark, source_dir, "raw_payments"), valid)
-    return publish_table(merged, f"{job_folder(spark, 'feeds')}/raw_payments")
+    return replace_table(merged, table_location(spark, "raw_payments"))
 
 
 # approximations, replay and backtest -----------------------------------------------

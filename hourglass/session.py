@@ -52,3 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{checkpoint_root(spark)}/hourglass/{name}/{uuid.uuid4().hex}"
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The fixed place of a published table or set of tables, below the shared folder."""
+    return f"{checkpoint_root(spark)}/hourglass/tables/{name}"

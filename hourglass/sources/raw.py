@@ -7,11 +7,16 @@ decimals with two fraction digits.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourglass.sources.tables import replace_table
+
 RAW_STUDENTS_SCHEMA = T.StructType(
     [
         T.StructField("student_id", T.LongType()),
@@ -90,11 +95,49 @@ def read_raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
 
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load headered CSV files with a fixed schema; a malformed row fails the load."""
+    """Load headered CSV files with a fixed schema; a malformed row fails the load.
+
+    An empty field is NULL, a quoted empty field is empty text; quotes are
+    doubled inside quoted fields, which may hold line breaks.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
+        .option("escape", '"')
+        # What an unquoted empty field reads as; any text that no field has keeps it apart from "".
+        .option("nullValue", "\0")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
+
+
+def load_raw_tables(spark: SparkSession, folder: str, location: Callable[[str], str]) -> dict[str, DataFrame]:
+    """First load: `<folder>/<table>` as CSV into the tables at `location(table)`, in place of earlier ones."""
+    return {
+        name: replace_table(load_csv(spark, f"{folder}/{name}", RAW_SCHEMAS[name]), location(name))
+        for name in ("raw_students", "raw_payments", "raw_lessons")
+    }
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table and column: row_count, null_count, distinct_count."""
+    parts = []
+    for name, df in tables.items():
+        counts = df.agg(
+            F.count("*").alias("row_count"),
+            *[F.count_if(F.col(c).isNull()).alias(f"{c}_nulls") for c in df.columns],
+            *[F.count_distinct(F.col(c)).alias(f"{c}_values") for c in df.columns],
+        )
+        columns = [
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"{c}_nulls").alias("null_count"),
+                F.col(f"{c}_values").alias("distinct_count"),
+            )
+            for c in df.columns
+        ]
+        profiled = counts.select(F.lit(name).alias("table_name"), "row_count", F.inline(F.array(*columns)))
+        parts.append(profiled.select("table_name", "column_name", "row_count", "null_count", "distinct_count"))
+    return reduce(DataFrame.union, parts)
