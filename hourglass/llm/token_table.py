@@ -36,7 +36,7 @@ ROW_BYTES = 4 << 20
 # Distinct pieces that a task remembers before it starts anew.
 MOST_PIECES = 1_000_000
 
-_TABLE = "shard int, row int, doc_ids array<long>, lengths array<long>, ids binary"
+_TABLE = "shard int, start_in_shard long, doc_ids array<long>, lengths array<long>, ids binary"
 
 # A blank is no cut if white space may follow: ASCII white space and controls,
 # or a byte that can begin white space beyond ASCII.
@@ -136,17 +136,19 @@ def token_table(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFr
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_file)
         shard = TaskContext.get().partitionId()
-        for row, part in enumerate(slices(batches, "text", ROW_BYTES)):
+        start = 0
+        for part in slices(batches, "text", ROW_BYTES):
             ids, n_ids = encoder.encode(part.column("text"), end_id)
             yield pa.RecordBatch.from_pydict(
                 {
                     "shard": pa.array([shard], pa.int32()),
-                    "row": pa.array([row], pa.int32()),
+                    "start_in_shard": pa.array([start], pa.int64()),
                     "doc_ids": pa.array([part.column("doc_id").to_numpy(zero_copy_only=False)], pa.list_(pa.int64())),
                     "lengths": pa.array([n_ids], pa.list_(pa.int64())),
                     "ids": pa.array([pack(ids)], pa.binary()),
                 }
             )
+            start += len(ids)
 
     in_order = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return in_order.mapInArrow(encode, _TABLE)
@@ -176,10 +178,10 @@ def read_token_table(table: DataFrame) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    # Where each row starts follows from the sums of the rows before it, few
-    # numbers beside the ids.
-    sizes = table.select("shard", "row", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
-    before = Window.orderBy("shard", "row").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("shard", "row", F.coalesce(F.sum("n").over(before), F.lit(0).cast("long")).alias("start"))
-    placed = table.join(starts, ["shard", "row"]).select("doc_ids", "lengths", "ids", "start")
+    # There is one row for each shard, so the sums are few and go to every task.
+    sizes = table.groupBy("shard").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0).cast("long")).alias("shard_start"))
+    start = (F.col("shard_start") + F.col("start_in_shard")).alias("start")
+    placed = table.join(F.broadcast(starts), "shard").select("doc_ids", "lengths", "ids", start)
     return placed.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long")
