@@ -37,7 +37,10 @@ _BLOCK = "block long, doc_ids array<long>, texts array<string>"
 
 
 class Corpus:
-    """Documents as stored blocks; use as a context manager to drop them at the end."""
+    """Documents as stored blocks, in a bucketed table of their own.
+
+    The table stays as long as results are read from it; `drop` removes it.
+    """
 
     def __init__(self, docs: DataFrame, n_buckets: int | None = None):
         spark = docs.sparkSession
