@@ -70,15 +70,20 @@ def mine_block_rules(examples: DataFrame, min_support: float, min_confidence: fl
     """Token combinations that foretell a block: tokens, confidence, support.
 
     `examples` has tokens and blocked.  `min_support` is a share of all
-    examples.  Of two rules where one's tokens contain the other's, both stay;
-    either is enough to block.
+    examples.  A rule whose tokens contain those of another one adds nothing and
+    is left out.
     """
     items = F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens"))
     baskets = examples.select(items.alias("items")).where(F.size("items") > 0)
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    return model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(
+    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(
         F.array_sort("antecedent").alias("tokens"), "confidence", "support"
     )
+    # A smaller rule inside a larger one has its first token there.
+    smaller = rules.select(F.col("tokens").alias("fewer"), F.element_at("tokens", 1).alias("token"))
+    inside = (F.size("fewer") < F.size("tokens")) & (F.size(F.array_except("fewer", "tokens")) == 0)
+    covered = rules.select("tokens", F.explode("tokens").alias("token")).join(smaller, "token").where(inside)
+    return rules.join(covered.select("tokens"), "tokens", "left_anti")
 
 
 def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
