@@ -45,12 +45,15 @@ LEAST_PERCENT = 80
 GROUP_MEMBERS = 2000
 
 # Groups beyond those needed for one common signature, for sets that differ in
-# more than FEW members.  Sets with up to SPARE_EMPTY groups that lack members in
-# a signature leave such signatures out.  Similar sets then still share LEAST_SHARED.
+# more than FEW members, and one more for every SEGMENT_GROUPS / 2.  A signature
+# without members says little, and many sets have it, so only two of them within
+# a segment of groups make a signature.  Similar sets agree in 1 + SPARE_GROUPS
+# groups and one for each further segment.  If fewer than LEAST_SHARED of these have
+# members, the others pair up often enough to still share LEAST_SHARED signatures.
 FEW = 5
 SPARE_GROUPS = 4
-SPARE_EMPTY = 2
-LEAST_SHARED = 1 + SPARE_GROUPS - SPARE_EMPTY
+SEGMENT_GROUPS = 128
+LEAST_SHARED = 3
 
 # Sets of up to this size may differ in FEW members at most.
 FEW_SIZE = 28
@@ -86,7 +89,8 @@ def partition(differences: int) -> tuple[int, int, int]:
         return 1, 2 * differences + (differences < 3), differences
     if differences <= FEW:
         return 2, 5, 2
-    return -(-(differences + 1) // 2) + SPARE_GROUPS, 3, 1
+    needed = -(-(differences + 1) // 2)
+    return needed + SPARE_GROUPS + 2 * needed // SEGMENT_GROUPS, 3, 1
 
 
 @lru_cache(maxsize=1024)
@@ -118,14 +122,23 @@ def signatures(members: np.ndarray) -> np.ndarray:
         gone = cells if left_out == 1 else np.stack([cells[:, c].sum(axis=1) for c in map(list, combinations(range(n_cells), left_out))], axis=1)
         kept = cells.sum(axis=1)[:, None] - gone
         own = mix(kept + names)
-        empty = kept == 0
-        # Similar sets agree in more groups than are spared, so with few empty
-        # signatures they share one that is not.
-        spared = SPARE_EMPTY if differences > FEW else 0
-        found.append(own[~empty] if empty.any(axis=1).sum() <= spared else own.reshape(-1))
+        if differences > FEW:
+            empty = kept == 0
+            found += [own[~empty], *_paired(names, empty)]
+        else:
+            found.append(own.reshape(-1))
     return np.concatenate(found) if found else members[:0]
 
 
+def _paired(names: np.ndarray, empty: np.ndarray) -> Iterator[np.ndarray]:
+    """A signature for every two of a set's empty ones in the same segment of groups."""
+    for at in range(0, len(names), SEGMENT_GROUPS):
+        segment = slice(at, at + SEGMENT_GROUPS)
+        own = names[segment][empty[segment]]
+        one, other = np.triu_indices(len(own), 1)
+        yield mix(own[one] + mix(own[other]))
+
+
 def are_similar(a: np.ndarray, b: np.ndarray) -> bool:
     if min(len(a), len(b)) * 100 < LEAST_PERCENT * max(len(a), len(b)):
         return False
