@@ -45,15 +45,20 @@ LEAST_PERCENT = 80
 GROUP_MEMBERS = 2000
 
 # Groups beyond those needed for one common signature, for sets that differ in
-# more than FEW members, and one more for every SEGMENT_GROUPS / 2.  A signature
-# without members says little, and many sets have it, so only two of them within
-# a segment of groups make a signature.  Similar sets agree in 1 + SPARE_GROUPS
-# groups and one for each further segment.  If fewer than LEAST_SHARED of these have
-# members, the others pair up often enough to still share LEAST_SHARED signatures.
+# more than FEW members, and one more for every SEGMENT_GROUPS / 2.  With d
+# differences and n groups, similar sets agree in 2n - d signatures or more: a group
+# with one difference keeps one of its three, a group without any keeps all.
+# A signature without members says little, and many sets have it, so only two of
+# them within a segment of groups make a signature.  That costs similar sets one
+# common signature a segment at most, which leaves LEAST_SHARED.
 FEW = 5
 SPARE_GROUPS = 4
 SEGMENT_GROUPS = 128
-LEAST_SHARED = 3
+LEAST_SHARED = 2 * SPARE_GROUPS
+
+# Signatures shared with their first holder from which a set joins its family.
+# Any number gives the same links; a smaller one makes larger families.
+FAMILY_SHARED = 3
 
 # Sets of up to this size may differ in FEW members at most.
 FEW_SIZE = 28
@@ -226,6 +231,7 @@ def near_duplicates(docs: DataFrame, group_members: int = GROUP_MEMBERS) -> Data
 
     with_standing = corpus.with_answers(answers).join(standing.hint("shuffle_hash"), "block")
     by_signature = scratch.save(with_standing.mapInArrow(held, "block long, id long, signature long, few boolean"))
+    scratch.drop(answers)
     links = scratch.save(_compared(corpus, _groups(by_signature, scratch, group_members)))
     components = connected_components(links, scratch).withColumnRenamed("id", "class_id")
     return members.join(components, "class_id", "left").select(
@@ -249,9 +255,11 @@ def _groups(by_signature: DataFrame, scratch: Scratch, group_members: int) -> Da
     """
     first = by_signature.groupBy("signature").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     held = scratch.save(by_signature.join(first.select("signature", "first"), "signature"))
-    close = held.where("id > first").groupBy("first", "id").count().where(F.col("count") >= LEAST_SHARED)
+    scratch.drop(by_signature)
+    close = held.where("id > first").groupBy("first", "id").count().where(F.col("count") >= FAMILY_SHARED)
     families = connected_components(close.select(F.col("first").alias("a"), F.col("id").alias("b")), scratch)
     placed = scratch.save(held.join(families, "id", "left").withColumn("family", F.coalesce("component_id", "id")))
+    scratch.drop(held)
 
     several = placed.groupBy("signature").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
     across = placed.join(several.select("signature"), "signature")

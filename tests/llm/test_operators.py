@@ -105,7 +105,7 @@ def test_set_join(docs, texts, nothing, group_members):
 
 def test_similar_sets_share_signatures():
     rng = random.Random(2)
-    for size in [*range(4, 60), 150, 400]:
+    for size in [*range(4, 60), 150, 400, 1500]:
         a = {rng.getrandbits(63) for _ in range(size)}
         b = set(a)
         while True:
@@ -116,7 +116,8 @@ def test_similar_sets_share_signatures():
             b = changed
         if a != b:
             one, other = (set_join.signatures(np.array(sorted(s), np.uint64)) for s in (a, b))
-            assert len(np.intersect1d(one, other))
+            least = 1 if min(len(a), len(b)) <= set_join.FEW_SIZE else set_join.LEAST_SHARED
+            assert len(np.intersect1d(one, other)) >= least
 
 
 def test_decontamination(spark, docs, texts, nothing):
