@@ -8,7 +8,9 @@ documents' ids and lengths beside it.
 Words repeat far more than texts do.  Each task therefore cuts texts where the
 tokenizer would cut them anyway (before a blank that leads a word, and between
 a word and punctuation), encodes each distinct piece once, and puts the
-documents together from the pieces' ids.
+documents together from the pieces' ids.  The tokenizer looks for the names of
+its added tokens, such as <|endoftext|>, before it cuts, so a text that holds
+one is a single piece.
 
 Defined results: a null or empty text has only the end id; repeated rows are
 stored once each, side by side; an empty table gives an empty token table.
@@ -16,6 +18,7 @@ stored once each, side by side; an empty table gives an empty token table.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,8 +36,9 @@ from hourglass.llm.words import fingerprints, slices, text_bytes
 # Bytes of text that one stored row holds at most, unless one document is longer.
 ROW_BYTES = 4 << 20
 
-# Distinct pieces that a task remembers before it starts anew.
+# Distinct pieces, and ids of theirs, that a task remembers before it starts anew.
 MOST_PIECES = 1_000_000
+MOST_IDS = 16_000_000
 
 _TABLE = "shard int, start_in_shard long, doc_ids array<long>, lengths array<long>, ids binary"
 
@@ -57,8 +61,8 @@ class _PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        # A special token's name inside a text is ordinary text.
-        self._tokenizer.encode_special_tokens = True
+        names = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added_token = re.compile(b"|".join(map(re.escape, names))) if names else None
         self._forget()
 
     def _forget(self) -> None:
@@ -82,20 +86,24 @@ class _PieceEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by the end id, and the number of ids of each text."""
         data, offsets = text_bytes(texts)
-        if len(self._place) > MOST_PIECES:
+        if len(self._place) > MOST_PIECES or self._used > MOST_IDS:
             self._forget()
         cuts = np.zeros(len(data) + 1, bool)
         cuts[offsets] = True
         if len(data):
             cuts[: len(data) - 1] |= (data[:-1] == 32) & ~_MAY_BE_SPACE[data[1:]]
             cuts[1 : len(data)] |= _LETTER_OR_DIGIT[data[:-1]] & _PUNCTUATION[data[1:]]
+        content = data.tobytes()
+        if self._added_token:
+            named = [found.start() for found in self._added_token.finditer(content)]
+            for text in np.unique(np.searchsorted(offsets, named, side="right") - 1).tolist():
+                cuts[offsets[text] + 1 : offsets[text + 1]] = False
         cuts[-1] = False
         start = np.flatnonzero(cuts)
         end = np.append(start[1:], len(data))
         distinct, example, piece = np.unique(fingerprints(data, start, end), return_index=True, return_inverse=True)
         place = np.array([self._place.get(key, -1) for key in distinct.tolist()], np.int64)
         if (new := np.flatnonzero(place < 0)).size:
-            content = data.tobytes()
             bounds = zip(start[example[new]].tolist(), end[example[new]].tolist(), strict=True)
             known = len(self._place)
             self._learn(distinct[new].tolist(), [content[a:b].decode() for a, b in bounds])

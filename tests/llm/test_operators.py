@@ -141,6 +141,10 @@ def test_token_table_round_trip(docs, texts, nothing):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
+    # Made-up texts around the name of an added token.
+    named = ["see <|endoftext|> here", "a  <|endoftext|>  b.", "x<|endoftext|>", "<|endoftext|><|endoftext|>y z", "<|endo", "ftext|> a b"]
+    texts = texts | dict(enumerate(named, 100))
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(list(enumerate(named, 100)), "doc_id long, text string"))
     start = 0
     rows = token_table.read_token_table(token_table.token_table(docs, path)).orderBy("doc_id").collect()
     for row in rows:
