@@ -3,9 +3,10 @@
 The lexicon holds words, and stems that stand for all their endings, which
 labelled toxic documents use and clean ones do not.  It is kept as a trie and
 intersected with Levenshtein automata: the product is one finite automaton
-that accepts every word within one edit of a long enough term.  All words of a
-batch run through it side by side as array steps, and nearly all leave it after
-a few letters.
+that accepts every word within one edit of a long enough term.  Words that clean
+texts use, such as crown beside clown, are no misspellings.  All words of a batch
+run through it side by side as array steps, and nearly all leave it after a few
+letters.
 
 Each hit is read in its context.  Terms inside quotation marks count as
 quotation, others as abuse, and terms close together weigh more than the same
@@ -52,7 +53,8 @@ class LexiconAutomaton:
     """Accepts the words of a trie of terms.
 
     A term that ends in * is a stem and accepts all its endings; one that ends
-    in ~ also accepts every word within one edit.
+    in ~ also accepts every word within one edit, unless its fingerprint is in
+    `correct`.
     """
 
     EXACT, EDITED = 1, 2
@@ -60,6 +62,7 @@ class LexiconAutomaton:
     def __init__(self, terms: list[str]):
         children: list[dict[int, int]] = [{}]
         ends: dict[int, tuple[bool, bool]] = {}
+        self.correct = np.zeros(0, np.uint64)
         for term in terms:
             node = 0
             letters = term.rstrip("*~").encode()
@@ -68,7 +71,8 @@ class LexiconAutomaton:
                     children[node][letter] = len(children)
                     children.append({})
                 node = children[node][letter]
-            ends[node] = (term.endswith("*"), term.endswith("~"))
+            is_stem, allows_edit = ends.get(node, (False, False))
+            ends[node] = (is_stem or term.endswith("*"), allows_edit or term.endswith("~"))
         # Nodes from which a term that allows an edit can still be reached.
         tolerant = [node in ends and ends[node][1] for node in range(len(children))]
         for node in reversed(range(len(children))):
@@ -133,6 +137,8 @@ class LexiconAutomaton:
             alive = np.flatnonzero(~ended & (state > 0))
             at, word, state = at[alive], word[alive], state[alive]
         found, kinds = np.concatenate(found or [word]), np.concatenate(kinds or [word])
+        meant = (kinds == self.EXACT) | ~np.isin(words.key[found], self.correct)
+        found, kinds = found[meant], kinds[meant]
         order = np.argsort(found)
         return found[order], kinds[order]
 
@@ -257,34 +263,30 @@ def _closed_terms(support: dict[str, int]) -> list[str]:
             own = best[:-1]
         kept[own + "*"] = support[own + "*"]
     words = {own[:-1] if support.get(own[:-1], 0) >= 0.95 * n else own: n for own, n in kept.items()}
-    words |= {t: n for t, n in support.items() if not t.endswith("*") and len(t) < STEM_LETTERS}
+    # The whole words behind a stem tell what a misspelling is near to.
+    words |= {t: n for t, n in support.items() if not t.endswith("*") and (len(t) < STEM_LETTERS or any(t.startswith(stem[:-1]) for stem in kept))}
     chosen = sorted(words, key=lambda t: (-words[t], t))[:MOST_TERMS]
-    return sorted(term + "~" if _is_alone(term, support) else term for term in chosen)
+    return sorted(t + "~" if len(t) >= LETTERS_FOR_AN_EDIT and not t.endswith("*") else t for t in chosen)
 
 
-def _is_alone(term: str, support: dict[str, int]) -> bool:
-    """Whether a word's first letters begin no clean words, so that words near it are misspellings."""
-    return len(term) >= LETTERS_FOR_AN_EDIT and not term.endswith("*") and term[:STEM_LETTERS] + "*" in support
+def _correct_words(automaton: LexiconAutomaton, examples: DataFrame, min_precision: float) -> np.ndarray:
+    """Fingerprints of the words within one edit of a term that are no sign of toxic texts themselves."""
+    shared = examples.sparkSession.sparkContext.broadcast(automaton)
 
-
-def _without_clean_neighbours(terms: list[str], clean: DataFrame) -> list[str]:
-    """Terms that accept a word of clean texts as a misspelling no longer accept any."""
-    shared = clean.sparkSession.sparkContext.broadcast(LexiconAutomaton(terms))
-
-    def misread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             words = split_words(part.column("text"), ALPHANUMERIC, LOWER_CASE)
             found, kinds = shared.value.match(words)
             found = found[kinds == LexiconAutomaton.EDITED]
-            content = LOWER_CASE[words.data].tobytes()
-            spans = zip(words.start[found].tolist(), words.end[found].tolist(), strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array([content[a:b].decode() for a, b in spans], pa.string())], names=["word"])
+            toxic = part.column("toxic").to_numpy(zero_copy_only=False)[words.text[found]]
+            in_text = np.unique(np.rec.fromarrays([words.text[found], words.key[found].view(np.int64), toxic], names="text,word,toxic"))
+            yield pa.RecordBatch.from_arrays([pa.array(in_text["word"].copy()), pa.array(in_text["toxic"].copy())], names=["word", "toxic"])
 
+    words = examples.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(near, "word long, toxic int")
+    counted = words.groupBy("word").agg(F.avg("toxic").alias("precision"))
     # Only words within one edit of a term can occur, so their number is bounded.
-    near = [row.word for row in clean.select("text").mapInArrow(misread, "word string").distinct().collect()]
-    words = split_words(pa.array([" ".join(near)]), ALPHANUMERIC, LOWER_CASE)
-    misleading = {term for term in terms if term.endswith("~") and len(LexiconAutomaton([term]).match(words)[0])}
-    return [term.rstrip("~") if term in misleading else term for term in terms]
+    found = counted.where(F.col("precision") < min_precision).select("word").collect()
+    return np.array([row.word for row in found], np.int64).view(np.uint64)
 
 
 def fit_toxicity(examples: DataFrame, min_contexts: int = 4, min_precision: float = 0.9) -> ToxicityModel:
@@ -295,8 +297,8 @@ def fit_toxicity(examples: DataFrame, min_contexts: int = 4, min_precision: floa
     """
     known = examples.where("toxic is not null")
     terms = _learn_terms(known, min_contexts, min_precision)
-    terms = _without_clean_neighbours(terms, known.where("toxic = 0"))
     automaton = LexiconAutomaton(terms)
+    automaton.correct = _correct_words(automaton, known, min_precision)
     shared = known.sparkSession.sparkContext.broadcast(automaton)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

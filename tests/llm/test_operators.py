@@ -180,6 +180,22 @@ def test_toxicity(spark, nothing):
     assert toxicity.score_toxicity(nothing, model).count() == 0
 
 
+def toxic_among(spark, toxic, clean, tests):
+    """Those of `tests` that a model calls toxic which has learned from made-up texts, each around one of the words."""
+    rng = random.Random(7)
+    words = [(word, 1) for word in toxic for _ in range(8)] + [(word, 0) for word in clean for _ in range(8)]
+    rows = [(" ".join([*made_up_words(rng, 9), word, *made_up_words(rng, 9)]), label) for word, label in words]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    docs = spark.createDataFrame([(i, f"you {word} there") for i, word in enumerate(tests)], "doc_id long, text string")
+    return [tests[r.doc_id] for r in toxicity.score_toxicity(docs, model).where("score >= 0.7").orderBy("doc_id").collect()]
+
+
+def test_toxicity_of_misspellings_beside_clean_words(spark):
+    clean = ["crown", "crash", "plain", "words", "idiom"]
+    misspelled = ["clowm", "trassh", "idiit", "iduots"]
+    assert toxic_among(spark, ["clown", "trash", "idiot", "idiots"], clean, misspelled + clean) == misspelled
+
+
 def test_url_filter(spark):
     rules = [("allow", "org/"), ("block", "a.org/x/")]
     urls = ["http://B.a.org/x/1?q", "http://ba.org/x/1", "https://casino.example.net/p#f", "no scheme", None, "http://a.org"]
