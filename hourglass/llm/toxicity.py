@@ -248,7 +248,7 @@ def _learn_terms(examples: DataFrame, min_contexts: int, min_precision: float) -
 
 
 def _closed_terms(support: dict[str, int]) -> list[str]:
-    """The fewest terms for the same hits: whole words before stems, long stems before short ones, no endings of a kept stem."""
+    """All whole words, and the fewest stems for the same hits: long ones before short ones, none that only repeats a word."""
     kept: dict[str, int] = {}
     for stem in sorted((t for t in support if t.endswith("*")), key=lambda t: (len(t), t)):
         own = stem[:-1]
@@ -263,8 +263,8 @@ def _closed_terms(support: dict[str, int]) -> list[str]:
             own = best[:-1]
         kept[own + "*"] = support[own + "*"]
     words = {own[:-1] if support.get(own[:-1], 0) >= 0.95 * n else own: n for own, n in kept.items()}
-    # The whole words behind a stem tell what a misspelling is near to.
-    words |= {t: n for t, n in support.items() if not t.endswith("*") and (len(t) < STEM_LETTERS or any(t.startswith(stem[:-1]) for stem in kept))}
+    # A word can be precise where its stem is not, and tells what a misspelling is near to.
+    words |= {t: n for t, n in support.items() if not t.endswith("*")}
     chosen = sorted(words, key=lambda t: (-words[t], t))[:MOST_TERMS]
     return sorted(t + "~" if len(t) >= LETTERS_FOR_AN_EDIT and not t.endswith("*") else t for t in chosen)
 

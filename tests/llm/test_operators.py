@@ -196,6 +196,10 @@ def test_toxicity_of_misspellings_beside_clean_words(spark):
     assert toxic_among(spark, ["clown", "trash", "idiot", "idiots"], clean, misspelled + clean) == misspelled
 
 
+def test_toxicity_of_a_word_that_begins_clean_ones(spark):
+    assert toxic_among(spark, ["hell"], ["hello", "helloes"], ["hell", "hello", "helloes"]) == ["hell"]
+
+
 def test_url_filter(spark):
     rules = [("allow", "org/"), ("block", "a.org/x/")]
     urls = ["http://B.a.org/x/1?q", "http://ba.org/x/1", "https://casino.example.net/p#f", "no scheme", None, "http://a.org"]
