@@ -36,8 +36,6 @@ MOST_EXAMPLES = 20_000
 
 TOXIC_FROM = 0.7
 
-MOST_TERMS = 200
-
 # Words with fewer letters must match exactly.
 LETTERS_FOR_AN_EDIT = 5
 
@@ -244,29 +242,31 @@ def _learn_terms(examples: DataFrame, min_contexts: int, min_precision: float) -
     counted = examples.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(count, "term string, n_clean long, n_toxic long")
     totals = counted.groupBy("term").agg(F.sum("n_clean").alias("n_clean"), F.sum("n_toxic").alias("n_toxic"))
     precise = totals.where(F.col("n_toxic") >= min_precision * (F.col("n_toxic") + F.col("n_clean")))
-    return _closed_terms({r.term: r.n_toxic for r in precise.orderBy(F.desc("n_toxic"), "term").limit(50 * MOST_TERMS).collect()})
+    # The examples are bounded in number, and so are their terms.
+    return _closed_terms({r.term: r.n_toxic for r in precise.collect()})
 
 
 def _closed_terms(support: dict[str, int]) -> list[str]:
     """All whole words, and the fewest stems for the same hits: long ones before short ones, none that only repeats a word."""
+    stems = sorted((t[:-1] for t in support if t.endswith("*")), key=lambda t: (len(t), t))
+    longer = defaultdict(list)
+    for stem in stems:
+        longer[stem[:-1]].append(stem)
     kept: dict[str, int] = {}
-    for stem in sorted((t for t in support if t.endswith("*")), key=lambda t: (len(t), t)):
-        own = stem[:-1]
-        if any(own.startswith(other[:-1]) for other in kept):
+    for own in stems:
+        if any(own[:n] in kept for n in range(STEM_LETTERS, len(own) + 1)):
             continue
         # Go on to longer stems while one of them has nearly all the hits.
         while True:
-            longer = [t for t in support if t.endswith("*") and len(t) == len(own) + 2 and t.startswith(own)]
-            best = max(longer, key=lambda t: (support[t], t), default=None)
-            if best is None or support[best] < 0.95 * support[own + "*"]:
+            best = max(longer[own], key=lambda t: (support[t + "*"], t), default=None)
+            if best is None or support[best + "*"] < 0.95 * support[own + "*"]:
                 break
-            own = best[:-1]
-        kept[own + "*"] = support[own + "*"]
-    words = {own[:-1] if support.get(own[:-1], 0) >= 0.95 * n else own: n for own, n in kept.items()}
+            own = best
+        kept[own] = support[own + "*"]
+    terms = {own if support.get(own, 0) >= 0.95 * n else own + "*" for own, n in kept.items()}
     # A word can be precise where its stem is not, and tells what a misspelling is near to.
-    words |= {t: n for t, n in support.items() if not t.endswith("*")}
-    chosen = sorted(words, key=lambda t: (-words[t], t))[:MOST_TERMS]
-    return sorted(t + "~" if len(t) >= LETTERS_FOR_AN_EDIT and not t.endswith("*") else t for t in chosen)
+    terms |= {t for t in support if not t.endswith("*")}
+    return sorted(t + "~" if len(t) >= LETTERS_FOR_AN_EDIT and not t.endswith("*") else t for t in terms)
 
 
 def _correct_words(automaton: LexiconAutomaton, examples: DataFrame, min_precision: float) -> np.ndarray:

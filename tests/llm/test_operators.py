@@ -200,6 +200,12 @@ def test_toxicity_of_a_word_that_begins_clean_ones(spark):
     assert toxic_among(spark, ["hell"], ["hello", "helloes"], ["hell", "hello", "helloes"]) == ["hell"]
 
 
+def test_toxicity_of_many_terms(spark):
+    rng = random.Random(8)
+    terms = sorted({"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(400)})
+    assert toxic_among(spark, terms, ["plain"] * 400, terms) == terms
+
+
 def test_url_filter(spark):
     rules = [("allow", "org/"), ("block", "a.org/x/")]
     urls = ["http://B.a.org/x/1?q", "http://ba.org/x/1", "https://casino.example.net/p#f", "no scheme", None, "http://a.org"]
