@@ -3,9 +3,9 @@
 A listed rule names a host, which stands for all its subdomains, and the
 start of a path; the longest rule that fits decides.  URLs that no listed
 rule fits are judged by association rules: frequent combinations of URL
-tokens that go together with blocked examples, mined by FP-growth from
-labelled URLs, pruned by confidence and support, and matched through an
-inverted index from token to rule.
+tokens among the blocked examples, mined by FP-growth, pruned by their
+confidence over all URLs, and matched through an inverted index from token to
+rule.
 
 Defined results: a null URL, or one without `://`, has an empty host and path,
 fits no rule and is allowed; repeated URLs get equal verdicts; an empty table,
@@ -15,6 +15,7 @@ does not decide is allowed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -26,8 +27,6 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Words in host names that mark a URL as a blocked example for the mining.
 SPAM_HOST_WORDS = ("adult", "bets", "casino", "pills", "porn", "sex", "spam", "viagra", "warez", "xxx")
 
-BLOCKED = "label=block"
-
 
 def url_host(url: Column) -> Column:
     after_scheme = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -66,18 +65,34 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.coalesce(F.filter(tokens, lambda t: ~t.endswith("=")), F.array().cast("array<string>"))
 
 
-def mine_block_rules(examples: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+def mine_block_rules(examples: DataFrame, min_support: float, min_confidence: float, sure: Sequence[str] = ()) -> DataFrame:
     """Token combinations that foretell a block: tokens, confidence, support.
 
-    `examples` has tokens and blocked.  `min_support` is a share of all
-    examples.  A rule whose tokens contain those of another one adds nothing and
-    is left out.
+    `examples` has tokens and blocked.  `min_support` is a number of blocked
+    examples, however many others there are; the tokens in `sure` need only one.
+    A rule whose tokens contain those of another one adds nothing and is left
+    out.
     """
-    items = F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens"))
-    baskets = examples.select(items.alias("items")).where(F.size("items") > 0)
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(
-        F.array_sort("antecedent").alias("tokens"), "confidence", "support"
+    sure_tokens = F.array(*[F.lit(t) for t in sure]).cast("array<string>")
+    # Combinations with a sure token would only repeat its own rule.
+    baskets = examples.where("blocked").select(F.array_except("tokens", sure_tokens).alias("items")).where(F.size("items") > 0)
+    # Half an example less, so that rounding never asks for one more.
+    share = (max(1, math.ceil(min_support)) - 0.5) / max(1, baskets.count())
+    frequent = FPGrowth(itemsCol="items", minSupport=min(1.0, share)).fit(baskets).freqItemsets.select("items")
+    alone = examples.sparkSession.range(1).select(F.explode(sure_tokens).alias("token")).select(F.array("token").alias("items"))
+    candidates = frequent.union(alone)
+
+    # Many URLs have the same tokens, so combinations are looked up once for all of them.
+    counted = examples.groupBy(F.array_sort("tokens").alias("found")).agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
+    by_token = counted.select("*", F.explode("found").alias("token"))
+    # Each combination is looked up by its rarest token.
+    totals = by_token.groupBy("token").agg(F.sum("n").alias("total"))
+    rarest = candidates.select("items", F.explode("items").alias("token")).join(totals, "token").groupBy("items").agg(F.min_by("token", "total").alias("token"))
+    fitting = by_token.join(rarest, "token").where(F.size(F.array_except("items", "found")) == 0)
+    rules = (
+        fitting.groupBy(F.array_sort("items").alias("tokens"))
+        .agg((F.sum("n_blocked") / F.sum("n")).alias("confidence"), F.sum("n_blocked").alias("support"))
+        .where(F.col("confidence") >= min_confidence)
     )
     # A smaller rule inside a larger one has its first token there.
     smaller = rules.select(F.col("tokens").alias("fewer"), F.element_at("tokens", 1).alias("token"))
@@ -107,7 +122,7 @@ def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def judge_urls(
     pages: DataFrame,
     listed: Sequence[tuple[str, str]],
-    min_support: float = 0.002,
+    min_support: float = 9,
     min_confidence: float = 0.9,
     spam_words: Sequence[str] = SPAM_HOST_WORDS,
 ) -> DataFrame:
@@ -115,8 +130,10 @@ def judge_urls(
 
     Blocked examples for the mining are the URLs that a listed rule blocks and
     those whose host has one of `spam_words`; all other URLs are the background
-    that a token combination must stand out from.  `confidence` is that of the
-    mined rule that blocks a URL, else null.
+    that a token combination must stand out from.  A combination that also fits
+    one of these needs nine blocked examples to reach a confidence of 0.9, so
+    rarer ones could decide nothing.  `confidence` is that of the mined rule that
+    blocks a URL, else null.
     """
     parts = pages.select(
         *[F.col(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict", "confidence")],
@@ -129,7 +146,7 @@ def judge_urls(
     spam = F.arrays_overlap(F.split("host", "[.-]"), F.array(*[F.lit(w) for w in spam_words]).cast("array<string>"))
     blocked = spam | F.coalesce(F.col("listed.verdict") == "block", F.lit(False))
     examples = by_list.where("url is not null").select(tokens.alias("tokens"), blocked.alias("blocked"))
-    rules = mine_block_rules(examples, min_support, min_confidence)
+    rules = mine_block_rules(examples, min_support, min_confidence, [f"host={word}" for word in spam_words])
 
     # Equal URLs are judged once.
     open_urls = by_list.where("listed is null and url is not null").select(F.col("url").alias("key"), tokens.alias("tokens"))

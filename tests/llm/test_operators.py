@@ -221,6 +221,14 @@ def test_url_filter(spark):
     assert url_filter.judge_urls(pages.where("page_id < 0"), rules).count() == 0
 
 
+def test_url_filter_finds_rare_spam(spark):
+    # Made-up hosts: one casino, ten spam farms and a farm without the word, among 6000 others.
+    urls = ["http://casino.net/", "http://farm.net/", *[f"http://spam-farm.net/{i}" for i in range(10)], *[f"http://h{i % 50}.net/" for i in range(6000)]]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    blocked = url_filter.judge_urls(pages, []).where("verdict = 'block'")
+    assert sorted(r.page_id for r in blocked.collect()) == list(range(12))
+
+
 def test_source_mix(spark):
     rng = random.Random(4)
     rows = [(i, rng.choice(["b", "a", "B", None]), rng.randrange(0, 90)) for i in range(4000)] + [(5000, "z", 10), (5000, "z", 10)]
