@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hourglass.llm import (
     decontamination,
     language,
+    line_dedup,
     mixing,
     phrase_dedup,
     set_join,
@@ -23,6 +24,7 @@ from hourglass.llm import (
     toxicity,
     url_filter,
     vector_join,
+    whitening,
 )
 from hourglass.sources.scratch import Scratch
 
@@ -134,3 +136,26 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles are nearly the same."""
     return set_join.near_duplicates(read(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along the four directions in which they vary most, scaled to equal variance."""
+    vectors = read(spark, folder, "embeddings")
+    fitted = whitening.fit_whitening(vectors)
+    explained = F.array(*[F.lit(float(share)) for share in fitted.explained]).cast("array<double>")
+    rows = whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the lines that ten or more documents share."""
+    judged = line_dedup.without_common_lines(read(spark, folder, "documents"))
+    return judged.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
