@@ -120,7 +120,8 @@ def without_common_lines(docs: DataFrame, min_docs: int = 10, min_length: int =
         .agg(F.sort_array(F.collect_set("place")).alias("dropped"))
     )
     same_text = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version"))
-    judged = texts.join(scratch.save(dropped), same_text, "left").select(
+    # The places grow with the documents, so both sides are sorted at any size.
+    judged = texts.join(scratch.save(dropped).hint("merge"), same_text, "left").select(
         "doc_id", lines_of(F.col("text")).alias("lines"), F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped")
     )
     return judged.select(

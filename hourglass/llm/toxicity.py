@@ -26,10 +26,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.words import ALPHANUMERIC, LOWER_CASE, Words, slices, split_words
+from hourglass.llm.words import ALPHANUMERIC, LOWER_CASE, Words, slices, split_words, text_bytes
 
 # Labelled rows that lexicon and model are fitted to, at most.
 MOST_EXAMPLES = 20_000
@@ -44,6 +45,9 @@ STEM_LETTERS = 4
 # Hits within this many words of each other make up one context window.
 WINDOW_WORDS = 50
 
+# Marks that count like the plain quotation mark.
+QUOTATION_MARK = "[“”„«»]"
+
 FEATURES = ("abuse", "misspelled", "quoted", "densest")
 
 
@@ -150,19 +154,18 @@ class ToxicityModel:
 
 def hit_features(automaton: LexiconAutomaton, texts: pa.Array) -> np.ndarray:
     """Counts per text as in FEATURES, each at most 8."""
+    texts = pc.replace_substring_regex(texts, QUOTATION_MARK, '"')
     words = split_words(texts, ALPHANUMERIC, LOWER_CASE)
     features = np.zeros((len(texts), len(FEATURES)), np.int64)
     found, kinds = automaton.match(words)
     if len(found):
         text = words.text[found]
         # A term is quoted if an odd number of quotation marks precedes it in its line.
-        marks = np.cumsum(words.data == ord('"'))
-        line_ends = np.flatnonzero(words.data == ord("\n"))
-        line = np.searchsorted(line_ends, words.start[found])
-        line_start = np.where(line > 0, line_ends[np.maximum(line - 1, 0)] if len(line_ends) else 0, 0)
-        text_start = words.start[np.searchsorted(words.text, text)]
-        before = np.maximum(line_start, np.maximum(text_start - 1, 0))
-        quoted = (marks[words.start[found]] - marks[before]) % 2 == 1
+        marks = np.concatenate([[0], np.cumsum(words.data == ord('"'))])
+        line_starts = np.concatenate([[0], np.flatnonzero(words.data == ord("\n")) + 1])
+        line_start = line_starts[np.searchsorted(line_starts, words.start[found], side="right") - 1]
+        text_start = text_bytes(texts)[1][text]
+        quoted = (marks[words.start[found]] - marks[np.maximum(line_start, text_start)]) % 2 == 1
         plain = ~quoted
         np.add.at(features[:, 0], text[plain & (kinds == automaton.EXACT)], 1)
         np.add.at(features[:, 1], text[plain & (kinds == automaton.EDITED)], 1)
@@ -200,7 +203,7 @@ def _candidate_terms(toxic: DataFrame, min_contexts: int) -> list[str]:
         for part in slices(batches, "text"):
             words = split_words(part.column("text"), ALPHANUMERIC, LOWER_CASE)
             content = LOWER_CASE[words.data].tobytes()
-            previous = np.concatenate([[0], words.key[:-1] >> np.uint64(40)]).tolist()
+            previous = [0, *(words.key >> np.uint64(40)).tolist()][: len(words.key)]
             for start, end, before in zip(words.start.tolist(), words.end.tolist(), previous, strict=True):
                 for term in _terms_of(content[start:end].decode()):
                     if len(seen[term]) < min_contexts:
