@@ -11,9 +11,11 @@ with the interval as a residual.  Each cycle is repeated once per week
 bucket it touches (at most six), each lesson sits in exactly one bucket, so
 a student with a huge share of all lessons is spread over one task group per
 week instead of one task, and the join never compares a lesson with cycles
-of other weeks.  Everything after the join that works per lesson stays in
-that partitioning, so the de-duplication, the join, the cover count and the
-single/pair split share one shuffle of the lesson table.
+of other weeks.  A week of one student that still holds more than a small share of
+all lessons is split further by lesson, and its few cycles are repeated for each
+part.  Everything after the join that works per lesson stays in that partitioning,
+so the de-duplication, the join, the cover count and the single/pair split share
+one shuffle of the lesson table.
 """
 
 from __future__ import annotations
@@ -28,6 +30,11 @@ from hourglass.operators.staging import HOURS, stage_lessons
 
 MATCH_BUCKET_DAYS = 7
 _BUCKET = "_week_bucket"
+_PART = "_week_part"
+
+# Share of all lessons above which one student's week is split.
+HEAVY_SHARE = 0.001
+
 SUM_HOURS = T.DecimalType(22, 2)
 
 CYCLE_SIDE = ["payment_rk", "valid_from", "valid_to", "hours_purchased", "price_per_hour_usd"]
@@ -59,7 +66,19 @@ def _week_bucket(ts):
     return F.floor(F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) / MATCH_BUCKET_DAYS)
 
 
-def match_lessons(raw_lessons: DataFrame, cycles: DataFrame) -> DataFrame:
+def heavy_weeks(lessons: DataFrame, most_share: float = HEAVY_SHARE) -> DataFrame:
+    """Student-weeks with more than `most_share` of all lessons, and into how many parts to split each.
+
+    There are at most 1 / `most_share` of them, however many lessons there are.
+    """
+    weeks = lessons.where("student_id is not null").groupBy("student_id", _BUCKET).agg(F.count("*").alias("_n"))
+    total = weeks.agg(F.sum("_n").alias("_all"))
+    limit = F.greatest(F.col("_all") * most_share, F.lit(1))
+    heavy = weeks.join(F.broadcast(total), F.col("_n") > limit)
+    return heavy.select("student_id", _BUCKET, F.ceil(F.col("_n") / limit).cast("int").alias("_parts"))
+
+
+def match_lessons(raw_lessons: DataFrame, cycles: DataFrame, most_share: float = HEAVY_SHARE) -> DataFrame:
     """Each lesson with every covering cycle, and the number of covers.
 
     Exact repeated lessons count once.  A lesson without cover, including
@@ -68,23 +87,34 @@ def match_lessons(raw_lessons: DataFrame, cycles: DataFrame) -> DataFrame:
     covering cycle's bounds and hours, and an internal bucket column.
     """
     lessons = stage_lessons(raw_lessons).withColumn(_BUCKET, _week_bucket("booked_at"))
-    lessons = lessons.repartition("student_id", _BUCKET).dropDuplicates()
-    cycle_buckets = cycles.where(F.col("student_id").isNotNull()).select(
-        F.col("student_id").alias("_c_student_id"),
-        F.explode(F.sequence(_week_bucket("valid_from"), _week_bucket("valid_to"))).alias("_c_bucket"),
-        *CYCLE_SIDE,
+    # Few rows by construction, so both sides can look them up in place.
+    heavy = F.broadcast(heavy_weeks(lessons, most_share))
+    n_parts = F.coalesce("_parts", F.lit(1))
+    # Lessons without student or time match nothing, so they may lie anywhere.
+    lesson_parts = F.when(F.col("student_id").isNull() | F.col(_BUCKET).isNull(), int(1 / HEAVY_SHARE)).otherwise(n_parts)
+    lessons = lessons.join(heavy, ["student_id", _BUCKET], "left").withColumn(_PART, F.pmod(F.xxhash64("lesson_id"), lesson_parts)).drop("_parts")
+    lessons = lessons.repartition("student_id", _BUCKET, _PART).dropDuplicates()
+    cycle_buckets = (
+        cycles.where(F.col("student_id").isNotNull())
+        .withColumn(_BUCKET, F.explode(F.sequence(_week_bucket("valid_from"), _week_bucket("valid_to"))))
+        .join(heavy, ["student_id", _BUCKET], "left")
+        .select(
+            F.col("student_id").alias("_c_student_id"),
+            F.col(_BUCKET).alias("_c_bucket"),
+            F.explode(F.sequence(F.lit(0).cast("long"), n_parts.cast("long") - 1)).alias("_c_part"),
+            *CYCLE_SIDE,
+        )
     )
     cond = (
         (F.col("student_id") == F.col("_c_student_id"))
         & (F.col(_BUCKET) == F.col("_c_bucket"))
+        & (F.col(_PART) == F.col("_c_part"))
         & (F.col("valid_from") <= F.col("booked_at"))
         & (F.col("booked_at") < F.col("valid_to"))
     )
-    matched = lessons.join(cycle_buckets, cond, "left").drop("_c_student_id", "_c_bucket")
-    per_lesson = Window.partitionBy("student_id", _BUCKET, "lesson_id")
-    return matched.withColumn(
-        "cycle_overlap_lessons", F.count("payment_rk").over(per_lesson).cast("bigint")
-    )
+    matched = lessons.join(cycle_buckets, cond, "left").drop("_c_student_id", "_c_bucket", "_c_part")
+    per_lesson = Window.partitionBy("student_id", _BUCKET, _PART, "lesson_id")
+    return matched.withColumn("cycle_overlap_lessons", F.count("payment_rk").over(per_lesson).cast("bigint")).drop(_PART)
 
 
 def single_cycle_allocations(matches: DataFrame) -> DataFrame:

@@ -7,11 +7,8 @@ table, so no day table is rebuilt per date:
   start (a generator, not a join), takes the prefix of its running usage up
   to that date, and recomputes closure, history and the latest forecast
   with the date as "today".
-* `point_in_time_backtest` recomputes the history behind each day-1-to-14
-  forecast of closed cycles from only the cycles already closed that day.
-  Availability dates rise with payment rank, so the usable history is a
-  rank prefix; its length comes from a two-level running count and its
-  mean from a rank-keyed prefix table joined on (student, rank).
+* `point_in_time_backtest` and `pace_switch_tuning` recompute the forecasts of
+  closed cycles from only the cycles already closed on each day.
 """
 
 from __future__ import annotations
@@ -25,6 +22,7 @@ from pyspark.sql import functions as F
 from hourglass.config import BreakageConfig
 from hourglass.functions.dates import date_lit
 from hourglass.functions.running import running_totals
+from hourglass.operators.daily import forecast_breakage
 
 
 def month_end_dates(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -38,14 +36,6 @@ def month_end_dates(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
-def _forecast(cum: Column, elapsed: Column, total: Column, hist: Column, hours: Column, cfg: BreakageConfig) -> Column:
-    """Predicted breakage hours from the usage so far and the history."""
-    current = cum / elapsed
-    pace = F.when(elapsed < cfg.own_pace_from_day, F.coalesce(hist, current)).otherwise(current)
-    h = hours.cast("double")
-    return h - F.least(h, F.greatest(pace * total, cum))
-
-
 def as_of_replay(profile: DataFrame, dates: Sequence[dt.date], cfg: BreakageConfig) -> DataFrame:
     """Per reporting date: cycle counts, settled and estimated breakage dollars.
 
@@ -80,13 +70,14 @@ def as_of_replay(profile: DataFrame, dates: Sequence[dt.date], cfg: BreakageConf
     )
     hist = F.when(F.col("_hn") > 0, F.col("_hs") / F.col("_hn"))
     price = F.col("price_per_hour_usd")
-    predicted = _forecast(
-        F.col("_cum_r"), F.col("_elapsed_r"), F.col("total_cycle_days"), hist, F.col("hours_purchased"), cfg
-    )
+    hours = F.col("hours_purchased").cast("double")
+    predicted = forecast_breakage(F.col("_cum_r"), F.col("_elapsed_r"), F.col("total_cycle_days"), hist, hours, cfg)
     actual_usd = (F.greatest(F.lit(0), F.col("hours_purchased") - F.col("_max_cum_r")) * price).cast("double")
     closed = F.col("_closed_r")
-    return with_hist.groupBy("as_of").agg(
-        F.count("*").alias("n_cycles"),
+    # A date without cycles has a row of zeros.
+    every_date = profile.sparkSession.createDataFrame([(d,) for d in dates], "as_of date")
+    return with_hist.unionByName(every_date, allowMissingColumns=True).groupBy("as_of").agg(
+        F.count("_last_r").alias("n_cycles"),
         F.count_if(closed).alias("n_closed"),
         F.count_if(~closed).alias("n_open"),
         F.coalesce(F.sum(F.when(closed, actual_usd)), F.lit(0.0)).alias("actual_breakage_usd"),
@@ -96,83 +87,105 @@ def as_of_replay(profile: DataFrame, dates: Sequence[dt.date], cfg: BreakageConf
     )
 
 
-def point_in_time_backtest(facts: DataFrame, mart: DataFrame, cfg: BreakageConfig) -> DataFrame:
-    """Forecast error by day of cycle with history known on each day.
+def _pace_errors(facts: DataFrame) -> DataFrame:
+    """Forecast errors of closed cycles by day of cycle, by the known history and by the cycle's own pace.
 
-    `facts` are the cycle facts (usage arrays, final pace, actuals) of the
-    daily table's cycles; `mart` is the daily table.  From day
-    `own_pace_from_day` on, forecasts use no history, so those rows are the
-    daily table's own.
+    The history on a day is the mean final pace of the student's cycles that
+    have ended by then.  Cycles end in the order of their rank, so these are
+    all earlier than a cycle that still runs, and a running total over ends and
+    day rows in order of time gives the history of every day row.
     """
-    early_days = cfg.own_pace_from_day - 1
-    pace = F.col("final_avg_hours_per_day")
-    prefix = running_totals(
-        facts.select("student_id", "payment_rk", "valid_from", "final_avg_hours_per_day"),
-        keys=["student_id"],
-        order=["payment_rk"],
-        bucket=F.trunc(F.to_date("valid_from"), "month"),
-        values={"_ps": (pace, "double"), "_pn": (F.when(pace.isNotNull(), F.lit(1)), "bigint")},
-        inclusive=True,
-    ).select("student_id", F.col("payment_rk").alias("_j"), "_ps", "_pn")
-
-    # A cycle's pace is usable from the first midnight at or after its end.
     end_day = F.to_date("valid_to")
-    avail = F.when(F.col("valid_to") == end_day.cast("timestamp_ntz"), end_day).otherwise(F.date_add(end_day, 1))
-    events = facts.select(
-        "student_id",
-        avail.alias("_day"),
-        F.lit(0).alias("_kind"),
-        F.lit(None).cast("bigint").alias("payment_rk"),
-        F.lit(None).cast("int").alias("_elapsed"),
-        F.lit(None).cast("double").alias("_cum"),
-        F.lit(None).cast("int").alias("total_cycle_days"),
-        F.lit(None).cast("decimal(12,2)").alias("hours_purchased"),
-        F.lit(None).cast("double").alias("actual_breakage"),
-    )
-    closed = facts.where(F.col("is_cycle_closed"))
-    queries = closed.select(
-        "student_id",
-        "payment_rk",
-        "total_cycle_days",
-        "hours_purchased",
-        "actual_breakage",
-        "cycle_start_date",
-        F.posexplode(F.slice("_cum", 1, early_days)).alias("_i", "_cum_dec"),
-    ).select(
-        "student_id",
-        F.date_add("cycle_start_date", F.col("_i")).alias("_day"),
-        F.lit(1).alias("_kind"),
-        "payment_rk",
-        (F.col("_i") + 1).cast("int").alias("_elapsed"),
-        F.col("_cum_dec").cast("double").alias("_cum"),
-        "total_cycle_days",
-        "hours_purchased",
-        "actual_breakage",
+    # A cycle's pace is known from the first midnight at or after its end.
+    known_from = F.when(F.col("valid_to") == end_day.cast("timestamp_ntz"), end_day).otherwise(F.date_add(end_day, 1))
+    pace = F.col("final_avg_hours_per_day")
+    ends = facts.where(pace.isNotNull()).select("student_id", known_from.alias("_day"), F.lit(0).alias("_kind"), pace.alias("_pace"))
+    days = (
+        facts.where("is_cycle_closed")
+        .select(
+            "student_id",
+            "cycle_start_date",
+            "total_cycle_days",
+            F.col("hours_purchased").cast("double").alias("_hours"),
+            "actual_breakage",
+            F.inline(F.arrays_zip("_days", "_cum")),
+        )
+        .select(
+            "student_id",
+            F.col("_days").alias("_day"),
+            F.lit(1).alias("_kind"),
+            (F.datediff("_days", "cycle_start_date") + 1).cast("int").alias("days_elapsed_in_cycle"),
+            F.col("_cum").cast("double").alias("_cum"),
+            "total_cycle_days",
+            "_hours",
+            "actual_breakage",
+        )
     )
-    counted = running_totals(
-        events.unionByName(queries),
+    rows = running_totals(
+        days.unionByName(ends, allowMissingColumns=True),
         keys=["student_id"],
         order=["_day", "_kind"],
         bucket=F.trunc("_day", "month"),
-        values={"_m": (F.when(F.col("_kind") == 0, F.lit(1)).otherwise(F.lit(0)), "bigint")},
-        inclusive=True,
-    ).where(F.col("_kind") == 1)
-    j = F.least(F.coalesce(F.col("_m"), F.lit(0)), F.col("payment_rk") - 1)
-    early = counted.withColumn("_j", j).join(prefix, ["student_id", "_j"], "left")
-    hist = F.when(F.col("_pn") > 0, F.col("_ps") / F.col("_pn"))
-    predicted = _forecast(F.col("_cum"), F.col("_elapsed"), F.col("total_cycle_days"), hist, F.col("hours_purchased"), cfg)
-    early_err = early.select(
-        F.col("_elapsed").alias("days_elapsed_in_cycle"), (predicted - F.col("actual_breakage")).alias("_err")
+        values={"_sum": (F.col("_pace"), "double"), "_n": (F.when(F.col("_pace").isNotNull(), F.lit(1)), "bigint")},
+    ).where("_kind = 1")
+
+    def error(pace: Column) -> Column:
+        used = F.least("_hours", F.greatest(pace * F.col("total_cycle_days"), F.col("_cum")))
+        return F.col("_hours") - used - F.col("actual_breakage")
+
+    own = F.col("_cum") / F.col("days_elapsed_in_cycle")
+    errors = rows.select(
+        "days_elapsed_in_cycle",
+        error(F.coalesce(F.col("_sum") / F.col("_n"), own)).alias("history_error"),
+        error(own).alias("own_error"),
     )
-    late_err = mart.where(
-        F.col("is_cycle_closed") & (F.col("days_elapsed_in_cycle") >= cfg.own_pace_from_day)
-    ).select("days_elapsed_in_cycle", (F.col("predicted_breakage") - F.col("actual_breakage")).alias("_err"))
-    return (
-        early_err.unionByName(late_err)
-        .groupBy("days_elapsed_in_cycle")
-        .agg(
-            F.count("*").alias("n_cycles"),
-            F.avg(F.abs("_err")).alias("mean_abs_error_hours"),
-            F.avg("_err").alias("mean_error_hours"),
-        )
+    sums = {}
+    for name in ("history_error", "own_error"):
+        sums |= {name: F.sum(name), f"abs_{name}": F.sum(F.abs(name))}
+    return errors.groupBy("days_elapsed_in_cycle").agg(
+        F.count("*").alias("n_cycles"), F.count("own_error").alias("n_forecasts"), *[total.alias(name) for name, total in sums.items()]
+    )
+
+
+def point_in_time_backtest(facts: DataFrame, cfg: BreakageConfig) -> DataFrame:
+    """Forecast error by day of cycle with the history known on each day.
+
+    `facts` are the cycle facts (usage arrays, final pace, actuals) of the daily
+    table's cycles.
+    """
+    early = F.col("days_elapsed_in_cycle") < cfg.own_pace_from_day
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.when(early, F.col(name.format("history"))).otherwise(F.col(name.format("own"))), F.col("n_forecasts"))
+
+    return _pace_errors(facts).select(
+        "days_elapsed_in_cycle",
+        "n_cycles",
+        mean("abs_{}_error").alias("mean_abs_error_hours"),
+        mean("{}_error").alias("mean_error_hours"),
+    )
+
+
+def pace_switch_tuning(facts: DataFrame, cfg: BreakageConfig) -> DataFrame:
+    """Forecast error over all closed cycles for every day on which the pace rule could switch.
+
+    Before the switch day the forecast uses the history, from it on the cycle's
+    own pace.  The errors of both paces are summed by day of cycle in one pass;
+    each switch day then adds up one of them per day.
+    """
+    names = ["n_forecasts", "history_error", "own_error", "abs_history_error", "abs_own_error"]
+    # One row of at most `cycle_days` entries, also when no cycle is closed.
+    days = _pace_errors(facts).agg(F.collect_list(F.struct("days_elapsed_in_cycle", *names)).alias("days"))
+    switches = days.select(F.explode(F.sequence(F.lit(1), F.lit(cfg.cycle_days + 1))).alias("switch_day"), "days")
+    per_day = switches.select("switch_day", F.inline_outer("days"))
+    early = F.col("days_elapsed_in_cycle") < F.col("switch_day")
+    n = F.coalesce(F.sum("n_forecasts"), F.lit(0))
+
+    def mean(history: str, own: str) -> Column:
+        return F.try_divide(F.sum(F.when(early, F.col(history)).otherwise(F.col(own))), n)
+
+    return per_day.groupBy("switch_day").agg(
+        n.alias("n_forecasts"),
+        mean("abs_history_error", "abs_own_error").alias("mean_abs_error_hours"),
+        mean("history_error", "own_error").alias("mean_error_hours"),
     )

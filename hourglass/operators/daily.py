@@ -92,6 +92,9 @@ MART_COLUMNS = [
     "avg_actual_breakage_usd_last_6_cycles",
 ]
 
+# The month in which a cycle ends; the stored daily table is partitioned by it.
+END_MONTH = "cycle_end_month"
+
 STUDENT_ATTRIBUTES = ["country_code", "acquisition_channel", "persona", "first_subject"]
 
 
@@ -312,29 +315,37 @@ def attach_students(facts: DataFrame, students: DataFrame) -> DataFrame:
 
 def expand_days(facts: DataFrame) -> DataFrame:
     """Fan each cycle out to its day rows with usage and running totals."""
-    exploded = facts.select(
-        "*", F.posexplode(F.arrays_zip("_days", "_use", "_cum")).alias("_pos", "_z")
-    )
-    d = F.col("_z._days")
-    return exploded.withColumns(
+    exploded = facts.select("*", F.posexplode(F.arrays_zip("_days", "_use", "_cum")).alias("_pos", "_z"))
+    return _day_columns(exploded, F.col("_z._days"), F.col("_z._use"), F.col("_z._cum"))
+
+
+def latest_day(facts: DataFrame) -> DataFrame:
+    """Each cycle at its latest day, read from its arrays without making its day rows."""
+    return _day_columns(facts, *[F.element_at(name, -1) for name in ("_days", "_use", "_cum")])
+
+
+def _day_columns(rows: DataFrame, day: Column, use: Column, cum: Column) -> DataFrame:
+    d = F.col("date_day")
+    return rows.withColumns({"date_day": day, "_use_dec": use, "_cum_dec": cum}).withColumns(
         {
-            "date_day": d,
-            "_use_dec": F.col("_z._use"),
-            "_cum_dec": F.col("_z._cum"),
             "week_start_date": sunday_week_start(d),
             "week_end_date": F.date_add(sunday_week_start(d), 6),
             "month_start_date": month_start(d),
             "month_end_date": month_end(d),
             "days_elapsed_in_cycle": (F.datediff(d, F.col("cycle_start_date")) + 1).cast("int"),
-        }
-    ).withColumns(
-        {
             "hours_used_that_day": F.col("_use_dec").cast("double"),
             "cumulative_hours_used": F.col("_cum_dec").cast("double"),
         }
     )
 
 
+def forecast_breakage(cum: Column, elapsed: Column, total: Column, history: Column, hours: Column, cfg: BreakageConfig) -> Column:
+    """Predicted breakage hours from the hours used so far, the day of cycle and the historic pace."""
+    current = cum / elapsed
+    pace = F.when(elapsed < cfg.own_pace_from_day, F.coalesce(history, current)).otherwise(current)
+    return hours - F.least(hours, F.greatest(pace * total, cum))
+
+
 def with_forecast(days: DataFrame, cfg: BreakageConfig) -> DataFrame:
     """Pace choice and predicted use and breakage on every day row."""
     elapsed = F.col("days_elapsed_in_cycle")
@@ -389,6 +400,11 @@ def breakage_days(facts: DataFrame, cfg: BreakageConfig) -> DataFrame:
     return with_revenue(with_forecast(expand_days(facts), cfg), cfg)
 
 
+def latest_breakage(facts: DataFrame, cfg: BreakageConfig) -> DataFrame:
+    """The daily table's row of each cycle's latest day, from cycle facts."""
+    return with_revenue(with_forecast(latest_day(facts), cfg), cfg)
+
+
 def breakage_daily(
     cycles: DataFrame,
     ledger: DataFrame,

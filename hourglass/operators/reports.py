@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions.dates import date_lit, monday_week_start
+from hourglass.operators.daily import END_MONTH
 
 SNAPSHOT_COLUMNS = [
     "student_id",
@@ -135,8 +136,13 @@ def _snapshot_source(mart: DataFrame) -> DataFrame:
 def cycle_snapshot(
     mart: DataFrame, month: dt.date, filters: SegmentFilter = SegmentFilter()
 ) -> DataFrame:
-    """Latest row of every cycle whose (exclusive) end date is in `month`."""
+    """Latest row of every cycle whose (exclusive) end date is in `month`.
+
+    Of a table that is stored by month of cycle end, only that month is read.
+    """
     start, end = month_bounds(month)
+    if END_MONTH in mart.columns:
+        mart = mart.where(F.col(END_MONTH) == date_lit(start))
     rows = segment_filter(mart, filters).where(
         F.col("cycle_end_date").between(date_lit(start), date_lit(end))
     )
@@ -269,7 +275,8 @@ def monthly_trend(mart: DataFrame, today: dt.date | None = None) -> DataFrame:
     )
 
 
-def _segment_entries(snapshot: DataFrame) -> DataFrame:
+def segment_labels(rows: DataFrame) -> DataFrame:
+    """Each row once per dimension it has a value for, with `dimension` and the value's label as `segment`."""
     hours_text = F.regexp_replace(
         F.regexp_replace(F.col("hours_purchased").cast("string"), r"(\.\d*?)0+$", "$1"), r"\.$", ""
     )
@@ -285,9 +292,7 @@ def _segment_entries(snapshot: DataFrame) -> DataFrame:
             .alias("segment"),
         ),
     )
-    return snapshot.where(F.col("is_cycle_closed")).select(
-        "*", F.inline(entries)
-    ).where(F.col("segment").isNotNull())
+    return rows.select("*", F.inline(entries)).where(F.col("segment").isNotNull())
 
 
 def _segment_aggs() -> list[Column]:
@@ -299,7 +304,8 @@ def _segment_aggs() -> list[Column]:
     ]
 
 
-def _with_segment_rank(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_segment_rank(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `segment_rank`, 1 for the highest average breakage among rows with equal `keys`."""
     w = Window.partitionBy(*keys).orderBy(F.col("avg_breakage_usd").desc_nulls_last())
     rank = F.when(F.col("avg_breakage_usd").isNull(), F.lit(1)).otherwise(F.rank().over(w))
     return df.withColumn("segment_rank", rank.cast("int"))
@@ -307,17 +313,17 @@ def _with_segment_rank(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def segment_breakdown(snapshot: DataFrame) -> DataFrame:
     """Closed-cycle breakage by persona, country, channel, plan size and new/renewing."""
-    grouped = _segment_entries(snapshot).groupBy("dimension", "segment").agg(*_segment_aggs())
-    return _with_segment_rank(grouped, ["dimension"]).select(
+    grouped = segment_labels(snapshot.where("is_cycle_closed")).groupBy("dimension", "segment").agg(*_segment_aggs())
+    return with_segment_rank(grouped, ["dimension"]).select(
         "dimension", "segment", "avg_breakage_usd", "avg_breakage_pct", "n_cycles", "segment_rank"
     )
 
 
 def monthly_segment_trend(mart: DataFrame) -> DataFrame:
     """Segment breakdown of every month's snapshot."""
-    entries = _segment_entries(all_month_snapshots(mart))
+    entries = segment_labels(all_month_snapshots(mart).where("is_cycle_closed"))
     grouped = entries.groupBy("month_start", "dimension", "segment").agg(*_segment_aggs())
-    return _with_segment_rank(grouped, ["month_start", "dimension"]).select(
+    return with_segment_rank(grouped, ["month_start", "dimension"]).select(
         "month_start", "dimension", "segment", "avg_breakage_usd", "avg_breakage_pct", "n_cycles", "segment_rank"
     )
 

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.config import DEFAULT_CONFIG
-from hourglass.operators import checks, daily, diagnostics, reports
+from hourglass.functions.dates import monday_week_start
+from hourglass.operators import checks, cohorts, daily, diagnostics, renewals, reports, totals
 from hourglass.operators.allocation import ALLOCATION_COLUMNS, LEDGER_COLUMNS
 from hourglass.plans import build
 from hourglass.plans.models import Models
 from hourglass.session import job_folder, table_location
+from hourglass.sources.scratch import Scratch
 from hourglass.sources.tables import complete_version, new_version, replace_table
 
 
@@ -241,6 +243,7 @@ def breakage_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # The month the dashboard jobs report on, and the segment choice of the
 # filter job.
+STUDENT_SEGMENTS = ("country_code", "acquisition_channel", "persona")
 REPORT_MONTH = DEFAULT_CONFIG.as_of.replace(day=1)
 EXAMPLE_FILTER = reports.SegmentFilter(
     countries=("ES", "US"), personas=(), channels=("Paid", "Direct & Brand"), plan_sizes=(8, 10)
@@ -248,11 +251,11 @@ EXAMPLE_FILTER = reports.SegmentFilter(
 
 
 def as_of_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.as_of_date(_models(spark, source_dir).mart)
+    return reports.as_of_date(_models(spark, source_dir).latest)
 
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.filter_options(_models(spark, source_dir).mart)
+    return reports.filter_options(_models(spark, source_dir).latest)
 
 
 def segment_filter(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -263,48 +266,65 @@ def segment_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cycle_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.cycle_snapshot(_models(spark, source_dir).mart, REPORT_MONTH)
+    return reports.cycle_snapshot(_models(spark, source_dir).latest, REPORT_MONTH)
 
 
 def available_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.available_months(_models(spark, source_dir).mart)
+    return reports.available_months(_models(spark, source_dir).latest)
 
 
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_trend(_models(spark, source_dir).mart)
+    return reports.monthly_trend(_models(spark, source_dir).latest)
 
 
 def cohort_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.cohort_weeks(_models(spark, source_dir).mart)
+    return reports.cohort_weeks(_models(spark, source_dir).latest)
 
 
 def cohort_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.cohort_evolution(_models(spark, source_dir).mart)
+    m = _models(spark, source_dir)
+    week = reports.default_week(m.latest)
+    in_week = m.known_cycle_facts.where(monday_week_start(F.col("cycle_start_date")) == F.lit(week).cast("date"))
+    return cohorts.cohort_matrix(in_week, m.cfg).drop("cohort_week")
+
+
+def report_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly sums per segment combination, written as a table."""
+    return replace_table(totals.report_totals(_models(spark, source_dir).latest), table_location(spark, "report_totals"))
 
 
 def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.overview_kpis(reports.cycle_snapshot(_models(spark, source_dir).mart, REPORT_MONTH))
+    return totals.overview_kpis(report_totals(spark, source_dir).where(F.col("month_start") == REPORT_MONTH))
 
 
 def history_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
-    mart = _models(spark, source_dir).mart
-    return reports.history_benchmark(reports.cycle_snapshot(mart, REPORT_MONTH), mart, REPORT_MONTH)
+    latest = _models(spark, source_dir).latest
+    return reports.history_benchmark(reports.cycle_snapshot(latest, REPORT_MONTH), latest, REPORT_MONTH)
 
 
 def segment_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.segment_breakdown(reports.cycle_snapshot(_models(spark, source_dir).mart, REPORT_MONTH))
+    month = report_totals(spark, source_dir).where(F.col("month_start") == REPORT_MONTH)
+    return totals.monthly_segments(month).drop("month_start")
 
 
 def monthly_kpis_all_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_kpis_all_months(_models(spark, source_dir).mart)
+    return totals.monthly_kpis(report_totals(spark, source_dir))
 
 
 def cohort_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.cohort_matrix(_models(spark, source_dir).mart)
+    m = _models(spark, source_dir)
+    return cohorts.cohort_matrix(m.known_cycle_facts, m.cfg)
 
 
 def monthly_segment_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_segment_trend(_models(spark, source_dir).mart)
+    return totals.monthly_segments(report_totals(spark, source_dir))
+
+
+def cycle_renewal_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Renewals per segment: how many are early, punctual and late, and how late."""
+    m = _models(spark, source_dir)
+    gaps = renewals.renewal_gaps(m.cycles, m.dim_student.select("student_id", *STUDENT_SEGMENTS), m.cfg)
+    return renewals.renewal_gaps_by_segment(Scratch(spark, "renewal_gaps").save(gaps))
 
 
 # checks --------------------------------------------------------------------------
@@ -377,7 +397,7 @@ def forecast_error_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def student_lifetime_breakage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return diagnostics.student_lifetime_breakage(_models(spark, source_dir).mart)
+    return diagnostics.student_lifetime_breakage(_models(spark, source_dir).latest)
 
 
 # builds ----------------------------------------------------------------------------
@@ -389,7 +409,7 @@ def build_core_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dashboard_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """The report set of one page view (the as-of month, example filters) as one table."""
-    mart = _models(spark, source_dir).mart
+    mart = _models(spark, source_dir).mart_by_month
     return reports.report_bundle(reports.report_set(mart, REPORT_MONTH, EXAMPLE_FILTER))
 
 
@@ -417,13 +437,11 @@ def _inbound(spark: SparkSession, source_dir: str) -> DataFrame:
 def _load_files(spark: SparkSession, source_dir: str, kind: str) -> tuple[DataFrame, DataFrame]:
     """Parse delivered lines of one kind; write valid rows and quarantine, return both read back."""
     from hourglass.sources import delivered
-    from hourglass.sources.tables import publish_table
 
     lines = _inbound(spark, source_dir)
     parsed = delivered.parse_lesson_lines(lines) if kind == "lessons" else delivered.parse_payment_lines(lines)
-    folder = job_folder(spark, f"{kind}_files")
-    valid = publish_table(parsed.valid, f"{folder}/valid")
-    quarantine = publish_table(parsed.quarantine, f"{folder}/quarantine")
+    valid = replace_table(parsed.valid, table_location(spark, f"delivered_{kind}"))
+    quarantine = replace_table(parsed.quarantine, table_location(spark, f"quarantined_{kind}"))
     return valid, quarantine
 
 
@@ -453,19 +471,33 @@ def feed_upsert_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return replace_table(merged, table_location(spark, "raw_payments"))
 
 
+def delivery_refresh(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the daily table up to date with the delivered files; how each month's breakage changed.
+
+    To go on after a stop, pass the `folder` of the run that stopped.
+    """
+    from hourglass.plans.refresh import refresh_breakage
+    from hourglass.sources.raw import read_raw_tables
+
+    lessons, payments = (_load_files(spark, source_dir, kind)[0] for kind in ("lessons", "payments"))
+    folder = folder or job_folder(spark, "delivery_refresh")
+    done = refresh_breakage(spark, read_raw_tables(spark, source_dir), lessons, payments, folder, table_location(spark, "student_breakage_daily"))
+    return totals.monthly_changes(done.latest_before, done.latest_after)
+
+
 # approximations, replay and backtest -----------------------------------------------
 
 
 def approx_distinct_students_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     from hourglass.operators import sketches
 
-    return sketches.approx_distinct_students_by_segment(_models(spark, source_dir).mart)
+    return sketches.approx_distinct_students_by_segment(_models(spark, source_dir).latest)
 
 
 def approx_breakage_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     from hourglass.operators import sketches
 
-    return sketches.approx_breakage_quantiles(_models(spark, source_dir).mart)
+    return sketches.approx_breakage_quantiles(_models(spark, source_dir).latest)
 
 
 def approx_top_students_by_hours(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -502,8 +534,15 @@ def point_in_time_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     from hourglass.operators import backtest
 
     m = _models(spark, source_dir)
-    facts = m.all_cycle_facts.join(m.dim_student.select("student_id"), "student_id", "left_semi")
-    return backtest.point_in_time_backtest(facts, m.mart, m.cfg)
+    return backtest.point_in_time_backtest(m.known_cycle_facts, m.cfg)
+
+
+def pace_switch_tuning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forecast's error for each day of cycle on which the pace rule could switch."""
+    from hourglass.operators import backtest
+
+    m = _models(spark, source_dir)
+    return backtest.pace_switch_tuning(m.known_cycle_facts, m.cfg)
 
 
 # database export and learned forecast ----------------------------------------------

@@ -5,19 +5,23 @@ matches, ledger, cycle facts, daily table) are written there as Parquet
 once and read back.  That cuts the lineage at model boundaries: later plans
 start from files instead of re-deriving, and a lost executor costs a stage,
 not the whole chain.  `work_dir` must be storage every executor can reach
-(see `hourglass.session.job_folder`).
+(see `hourglass.session.job_folder`).  With `resume`, tables that an earlier
+run finished there are read instead of built.  `watch` gets each model that is
+written, by its name, and may attach measurements to it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourglass.config import DEFAULT_CONFIG, BreakageConfig
 from hourglass.operators import allocation, cycles, daily, staging
 from hourglass.sources.raw import RawTables, read_raw_tables
-from hourglass.sources.tables import publish_table
+from hourglass.sources.tables import finished_table, publish_table
 
 
 class Models:
@@ -29,11 +33,15 @@ class Models:
         raw: RawTables,
         cfg: BreakageConfig = DEFAULT_CONFIG,
         work_dir: str | None = None,
+        resume: bool = False,
+        watch: Callable[[str, DataFrame], DataFrame] = lambda name, df: df,
     ):
         self.spark = spark
         self.raw = raw
         self.cfg = cfg
         self.work_dir = work_dir.rstrip("/") if work_dir else None
+        self.resume = resume
+        self.watch = watch
 
     @classmethod
     def from_folder(
@@ -45,10 +53,13 @@ class Models:
     ) -> "Models":
         return cls(spark, read_raw_tables(spark, source_dir), cfg, work_dir)
 
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         if self.work_dir is None:
             return df
-        return publish_table(df, f"{self.work_dir}/{name}")
+        path = f"{self.work_dir}/{name}"
+        if self.resume:
+            return finished_table(lambda: df, self.spark, path, partition_by).select(df.columns)
+        return publish_table(self.watch(name, df), path, partition_by)
 
     # staging -------------------------------------------------------------
     @cached_property
@@ -123,7 +134,27 @@ class Models:
     def all_days(self) -> DataFrame:
         return daily.breakage_days(self.all_cycle_facts, self.cfg)
 
+    @cached_property
+    def known_cycle_facts(self) -> DataFrame:
+        """Cycle facts of known students, with the students' attributes."""
+        return daily.attach_students(self.all_cycle_facts, self.dim_student)
+
+    @cached_property
+    def latest(self) -> DataFrame:
+        """The daily table's latest row of each cycle, without building the daily table."""
+        return daily.latest_breakage(self.known_cycle_facts, self.cfg).select(daily.MART_COLUMNS)
+
+    @cached_property
+    def mart_by_month(self) -> DataFrame:
+        """The daily table with `cycle_end_month`, stored in one partition per month of cycle end.
+
+        Cycles are brought together by month before they fan out to days, so a
+        month has few files; a large month is split.
+        """
+        facts = self.known_cycle_facts.withColumn(daily.END_MONTH, F.trunc("cycle_end_date", "month"))
+        days = daily.breakage_days(facts.hint("rebalance", F.col(daily.END_MONTH)), self.cfg)
+        return self._keep(days.select(*daily.MART_COLUMNS, daily.END_MONTH), "student_breakage_daily", (daily.END_MONTH,))
+
     @cached_property
     def mart(self) -> DataFrame:
-        facts = daily.attach_students(self.all_cycle_facts, self.dim_student)
-        return self._keep(daily.breakage_days(facts, self.cfg).select(daily.MART_COLUMNS), "student_breakage_daily")
+        return self.mart_by_month.select(daily.MART_COLUMNS)

@@ -11,6 +11,7 @@ to the storage's own retention rules.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,7 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def publish_table(
     df: DataFrame,
     path: str,
-    partition_by: list[str] | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the Parquet table at `path` with `df` in full and return it as read back.
 
@@ -34,12 +35,17 @@ def publish_table(
     table.  Reading back cuts the lineage: later steps start from the
     written files, not from a recomputation of the plan.
     """
-    writer = df.write.mode("overwrite").option("compression", "zstd")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
-    return back.select(df.columns)
+    df.write.mode("overwrite").option("compression", "zstd").partitionBy(*partition_by).parquet(path)
+    # With its schema, a partitioned table can be read even if it is empty.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def finished_table(build: Callable[[], DataFrame], spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """The Parquet table at `path` if an earlier run has finished it, else `build()` written there."""
+    mark, files = _file_system(spark, f"{path}/_SUCCESS")
+    if not files.exists(mark):
+        return publish_table(build(), path, partition_by)
+    return spark.read.parquet(path)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
