@@ -11,7 +11,9 @@ leave out that many cells of a group, and similar sets share a signature.
 Documents with equal sets are one class and enter once.  Signatures that no
 other class has are sorted out in packed form (see `recurrence`).  Classes that
 share one are compared exactly, and only links that connect something new are
-written, so a large group of near copies costs a few comparisons per member.
+written, so a large group of near copies costs a few comparisons per member.  It
+is compared in parts that all hold a few common members.  These connect nearly
+everything, so that in a second round only what is still apart meets the rest.
 
 Defined results: null texts and texts without words have an empty set and link
 with nothing; texts with fewer than five words have one member, the whole
@@ -27,7 +29,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.llm.components import connected_components
@@ -40,10 +42,12 @@ SHINGLE_WORDS = 5
 # Similarity from which documents link, in percent.
 LEAST_PERCENT = 80
 
-# Members of one signature that a task compares with each other; larger groups
-# are split, and every two parts meet in a task.
+# Members that a task compares with each other; larger families are split.
 GROUP_MEMBERS = 2000
 
+# Members of a split family that are in all its parts.
+COMMON_MEMBERS = 50
+
 # Groups beyond those needed for one common signature, for sets that differ in
 # more than FEW members, and one more for every SEGMENT_GROUPS / 2.  With d
 # differences and n groups, similar sets agree in 2n - d signatures or more: a group
@@ -56,9 +60,12 @@ SPARE_GROUPS = 4
 SEGMENT_GROUPS = 128
 LEAST_SHARED = 2 * SPARE_GROUPS
 
-# Signatures shared with their first holder from which a set joins its family.
-# Any number gives the same links; a smaller one makes larger families.
-FAMILY_SHARED = 3
+# Signatures shared with their first holder from which a set, or one of up to
+# FEW_SIZE members, joins its family.  Any numbers give the same links.  With small
+# ones, families grow and hold much that is not similar; with large ones, more
+# pairs remain between families.
+FAMILY_SHARED = 12
+FEW_FAMILY_SHARED = 3
 
 # Sets of up to this size may differ in FEW members at most.
 FEW_SIZE = 28
@@ -153,12 +160,13 @@ def are_similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * shared >= LEAST_PERCENT * (len(both) - shared)
 
 
-def spanning_links(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def spanning_links(ids: list[int], sets: list[np.ndarray], connected: list[int]) -> list[tuple[int, int]]:
     """Links between similar sets that connect all that is connected, without those that add nothing.
 
-    Each set is first reduced to the sums of its members in a number of cells.
-    One different member changes one cell at most, so sets with more different
-    cells than similar sets have different members are not compared.
+    Sets with equal numbers in `connected` are known to be connected.  Each set is
+    first reduced to the sums of its members in a number of cells.  One different
+    member changes one cell at most, so sets with more different cells than
+    similar sets have different members are not compared.
     """
     if len(sets) < 2:
         return []
@@ -166,12 +174,13 @@ def spanning_links(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, in
     n_cells = 1 << min(14, int(2 * sizes.mean()).bit_length())
     cells = np.zeros((len(sets), n_cells), np.uint8)
     links = []
-    cluster = np.arange(len(sets))
+    cluster = np.unique(connected, return_inverse=True)[1]
     for new, own in enumerate(sets):
         np.add.at(cells[new], (mix(own) % np.uint64(n_cells)).astype(np.int64), (own >> np.uint64(50)).astype(np.uint8) | np.uint8(1))
-        different = np.count_nonzero(cells[:new] != cells[new], axis=1)
-        possible = np.flatnonzero(different * (100 + LEAST_PERCENT) <= (sizes[:new] + len(own)) * (100 - LEAST_PERCENT))
-        for old in possible[np.argsort(different[possible], kind="stable")].tolist():
+        apart = np.flatnonzero(cluster[:new] != cluster[new])
+        different = np.count_nonzero(cells[apart] != cells[new], axis=1)
+        near = different * (100 + LEAST_PERCENT) <= (sizes[apart] + len(own)) * (100 - LEAST_PERCENT)
+        for old in apart[near][np.argsort(different[near], kind="stable")].tolist():
             # One similar member is enough to join a cluster.
             if cluster[old] != cluster[new] and are_similar(sets[old], own):
                 links.append((ids[old], ids[new]))
@@ -232,7 +241,13 @@ def near_duplicates(docs: DataFrame, group_members: int = GROUP_MEMBERS) -> Data
     with_standing = corpus.with_answers(answers).join(standing.hint("shuffle_hash"), "block")
     by_signature = scratch.save(with_standing.mapInArrow(held, "block long, id long, signature long, few boolean"))
     scratch.drop(answers)
-    links = scratch.save(_compared(corpus, _groups(by_signature, scratch, group_members)))
+    families, pairs = _candidates(by_signature, scratch)
+    # What the first round connects need not be compared in the second.
+    best = scratch.save(_best_pairs(pairs))
+    links = scratch.save(_compared(corpus, _first_groups(families, group_members).union(_pair_groups(best))))
+    components = scratch.save(connected_components(links, scratch))
+    apart = _remaining_groups(_still_apart(pairs, best, components), components, scratch, group_members)
+    links = links.union(scratch.save(_compared(corpus, _second_groups(families, components, scratch, group_members).union(apart))))
     components = connected_components(links, scratch).withColumnRenamed("id", "class_id")
     return members.join(components, "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "class_id", "doc_id").alias("component_id")
@@ -244,19 +259,19 @@ def _places(doc_ids: pa.Array, wanted: list[int]) -> np.ndarray:
     return place[np.searchsorted(known, wanted)]
 
 
-def _groups(by_signature: DataFrame, scratch: Scratch, group_members: int) -> DataFrame:
-    """Groups (group, low, high, block, id) such that any two similar sets meet in one.
+def _candidates(by_signature: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Families (family, size, block, id), and pairs between them, such that any two similar sets are in one.
 
     Near copies share many signatures, and comparing them once for each would
     send every text many times.  Sets that share several signatures with the
-    first holder of those make up families, which are compared once; large ones
-    are split, and every two parts meet.  Pairs from different families that
-    share as many signatures as similar sets must are groups of their own.
+    first holder of those make up families.  Pairs are from different families and
+    share as many signatures as similar sets must.
     """
     first = by_signature.groupBy("signature").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     held = scratch.save(by_signature.join(first.select("signature", "first"), "signature"))
     scratch.drop(by_signature)
-    close = held.where("id > first").groupBy("first", "id").count().where(F.col("count") >= FAMILY_SHARED)
+    enough = F.when(F.max("few"), FEW_FAMILY_SHARED).otherwise(FAMILY_SHARED)
+    close = held.where("id > first").groupBy("first", "id").agg((F.count("*") >= enough).alias("close")).where("close")
     families = connected_components(close.select(F.col("first").alias("a"), F.col("id").alias("b")), scratch)
     placed = scratch.save(held.join(families, "id", "left").withColumn("family", F.coalesce("component_id", "id")))
     scratch.drop(held)
@@ -264,31 +279,114 @@ def _groups(by_signature: DataFrame, scratch: Scratch, group_members: int) -> Da
     several = placed.groupBy("signature").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
     across = placed.join(several.select("signature"), "signature")
     one, other = (across.select("signature", *(F.col(c).alias(f"{c}_{n}") for c in ("block", "id", "family", "few"))) for n in (1, 2))
-    pairs = (
+    pairs = scratch.save(
         one.join(other, "signature")
         .where("id_1 < id_2 and family_1 <> family_2")
-        .groupBy("id_1", "id_2", "block_1", "block_2")
+        .groupBy("id_1", "id_2", "block_1", "block_2", "family_1", "family_2")
         .agg(F.count("*").alias("n"), F.max(F.col("few_1") | F.col("few_2")).alias("few"))
         .where((F.col("n") >= LEAST_SHARED) | F.col("few"))
     )
-    sides = F.array(*(F.struct(F.col(f"block_{n}").alias("block"), F.col(f"id_{n}").alias("id")) for n in (1, 2)))
-    single = pairs.select(F.xxhash64("id_1", "id_2").alias("group"), F.lit(0).alias("low"), F.lit(0).alias("high"), F.inline(sides))
 
     members = placed.select("family", "block", "id").distinct()
-    sizes = members.groupBy("family").count().where("count > 1")
-    n_splits = F.ceil(F.col("count") / group_members).cast("int")
-    split = (
-        members.join(sizes.select("family", n_splits.alias("n_splits")), "family")
-        .withColumn("split", F.pmod(F.xxhash64("id"), F.col("n_splits")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_splits") - 1)))
+    sizes = members.groupBy("family").agg(F.count("*").alias("size")).where("size > 1")
+    families = scratch.save(members.join(sizes, "family").select("family", "size", "block", "id"))
+    return families, pairs
+
+
+def _best_pairs(pairs: DataFrame) -> DataFrame:
+    """Of all pairs between two families, the one with most common signatures."""
+    pair = F.struct("id_1", "id_2", "block_1", "block_2")
+    between = pairs.groupBy(F.least("family_1", "family_2"), F.greatest("family_1", "family_2"))
+    return between.agg(F.max_by(pair, F.struct("n", "id_1", "id_2")).alias("pair")).select("pair.*")
+
+
+def _still_apart(pairs: DataFrame, compared: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs that were not compared yet and whose ends are in different components."""
+    left = pairs.join(compared.select("id_1", "id_2"), ["id_1", "id_2"], "left_anti")
+    for n in (1, 2):
+        left = left.join(components.toDF(f"id_{n}", f"component_{n}"), f"id_{n}", "left")
+    return left.where(F.coalesce("component_1", "id_1") != F.coalesce("component_2", "id_2"))
+
+
+def _pair_groups(pairs: DataFrame) -> DataFrame:
+    sides = F.array(*(F.struct(F.col(f"block_{n}").alias("block"), F.col(f"id_{n}").alias("id")) for n in (1, 2)))
+    rows = pairs.select(F.xxhash64("id_1", "id_2").alias("group"), F.lit(0).alias("low"), F.lit(0).alias("high"), F.inline(sides))
+    return rows.withColumn("connected", F.col("id"))
+
+
+def _remaining_groups(pairs: DataFrame, components: DataFrame, scratch: Scratch, group_members: int) -> DataFrame:
+    """Groups in which the ends of all `pairs` meet.
+
+    Sets that pairs connect are one group, split into parts of which every two
+    meet, if that sends fewer texts than a group for each pair.
+    """
+    pairs = scratch.save(pairs.select("id_1", "id_2", "block_1", "block_2"))
+    webs = scratch.save(connected_components(pairs.select(F.col("id_1").alias("a"), F.col("id_2").alias("b")), scratch).toDF("id", "web"))
+    placed = pairs.join(webs.withColumnRenamed("id", "id_1"), "id_1")
+    sizes = webs.groupBy("web").agg(F.count("*").alias("size")).join(placed.groupBy("web").agg(F.count("*").alias("n_pairs")), "web")
+    n_parts = _n_parts(F.col("size"), group_members)
+    sizes = scratch.save(sizes.select("web", n_parts.alias("n_parts"), (F.col("size") * n_parts < 2 * F.col("n_pairs")).alias("whole")))
+    single = _pair_groups(placed.join(sizes.where("not whole"), "web"))
+
+    in_block = pairs.select("id_1", "block_1").union(pairs.select("id_2", "block_2")).distinct().toDF("id", "block")
+    members = webs.join(sizes.where("whole"), "web").join(in_block, "id").join(components, "id", "left")
+    split = members.withColumn("own", _part(F.col("n_parts"))).withColumn("other", F.explode(_parts(F.col("n_parts"))))
+    low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    return single.union(split.select(F.col("web").alias("group"), low, high, "block", "id", F.coalesce("component_id", "id").alias("connected")))
+
+
+def _n_parts(size: Column, group_members: int) -> Column:
+    return F.ceil(size / group_members).cast("int")
+
+
+def _part(n_parts: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), n_parts).cast("int")
+
+
+def _parts(n_parts: Column) -> Column:
+    return F.sequence(F.lit(0), n_parts - 1)
+
+
+def _first_groups(families: DataFrame, group_members: int) -> DataFrame:
+    """Families as groups; of large ones each part, with the same few members in all parts."""
+    n_parts = _n_parts(F.col("size"), group_members)
+    first = F.row_number().over(Window.partitionBy("family").orderBy("id"))
+    common = families.where(n_parts > 1).withColumn("place", first).where(F.col("place") <= COMMON_MEMBERS)
+    rows = families.withColumn("part", _part(n_parts)).select("family", "part", "block", "id")
+    in_all = common.withColumn("part", F.explode(_parts(n_parts))).select("family", "part", "block", "id")
+    part = F.col("part")
+    return rows.union(in_all).distinct().select(F.col("family").alias("group"), part.alias("low"), part.alias("high"), "block", "id", F.col("id").alias("connected"))
+
+
+def _second_groups(families: DataFrame, components: DataFrame, scratch: Scratch, group_members: int) -> DataFrame:
+    """Groups in which the members of large families that are still apart meet all others.
+
+    The largest component of a family is its core.  Each part of the core meets
+    each part of the rest, and so do the parts of the rest among themselves.
+    """
+    large = families.where(_n_parts(F.col("size"), group_members) > 1).join(components, "id", "left")
+    large = scratch.save(large.select("family", "block", "id", F.coalesce("component_id", "id").alias("connected")))
+    clusters = large.groupBy("family", "connected").count()
+    cores = clusters.groupBy("family").agg(
+        F.max_by("connected", F.struct("count", "connected")).alias("core"), F.max("count").alias("in_core"), F.sum("count").alias("size")
     )
-    low, high = F.least("split", "other").alias("low"), F.greatest("split", "other").alias("high")
-    return split.select(F.col("family").alias("group"), low, high, "block", "id").union(single)
+    split = large.join(cores.where("in_core < size"), "family")
+    core_parts, rest_parts = (_n_parts(F.col(size), group_members) for size in ("in_core", "n_rest"))
+    split = split.withColumn("n_rest", F.col("size") - F.col("in_core"))
+    # Named by a hash, so that no other groups of the same round have their names.
+    columns = [F.xxhash64("family").alias("group"), "low", "high", "block", "id", "connected"]
+    core = split.where("connected = core").withColumns({"low": F.explode(_parts(rest_parts)), "high": _part(core_parts)})
+    rest = split.where("connected <> core").withColumn("own", _part(rest_parts))
+    with_core = rest.withColumns({"low": F.col("own"), "high": F.explode(_parts(core_parts))})
+    # Parts of the rest are told from those of the core by negative numbers.
+    among = rest.withColumn("other", F.explode(_parts(rest_parts))).where("own <> other")
+    among = among.withColumns({"low": F.least("own", "other"), "high": -1 - F.greatest("own", "other")})
+    return core.select(columns).union(with_core.select(columns)).union(among.select(columns))
 
 
 def _compared(corpus: Corpus, groups: DataFrame) -> DataFrame:
     """Links (a, b) among the members of each group."""
-    wanted = groups.groupBy("block").agg(F.collect_list(F.struct("id", "group", "low", "high")).alias("wanted"))
+    wanted = groups.groupBy("block").agg(F.collect_list(F.struct("id", "group", "low", "high", "connected")).alias("wanted"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, doc_ids, texts, (wanted,) in each_block(batches):
@@ -301,27 +399,29 @@ def _compared(corpus: Corpus, groups: DataFrame) -> DataFrame:
                 )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, ids, sets = None, [], []
+        now, ids, sets, connected = None, [], [], []
         for batch in slices(batches, "text"):
             own = shingle_sets(batch.column("text"))
             keys = zip(*(batch.column(name).to_pylist() for name in ("group", "low", "high")), strict=True)
-            for key, doc_id, members in zip(keys, batch.column("id").to_pylist(), own, strict=True):
+            known = (batch.column(name).to_pylist() for name in ("id", "connected"))
+            for key, doc_id, component, members in zip(keys, *known, own, strict=True):
                 if key != now:
-                    yield _as_links(spanning_links(ids, sets))
-                    now, ids, sets = key, [], []
+                    yield _as_links(spanning_links(ids, sets, connected))
+                    now, ids, sets, connected = key, [], [], []
                 ids.append(doc_id)
                 sets.append(members)
-        yield _as_links(spanning_links(ids, sets))
+                connected.append(component)
+        yield _as_links(spanning_links(ids, sets, connected))
 
     group = ["group", "low", "high"]
     sent = corpus.blocks.join(wanted.hint("shuffle_hash"), "block").mapInArrow(
-        send, "id long, group long, low int, high int, text string"
+        send, "id long, group long, low int, high int, connected long, text string"
     )
     gathered = sent.repartition(*group).sortWithinPartitions(*group, "id")
     return gathered.mapInArrow(compare, "a long, b long").distinct()
 
 
-_GROUP = (("id", pa.int64()), ("group", pa.int64()), ("low", pa.int32()), ("high", pa.int32()))
+_GROUP = (("id", pa.int64()), ("group", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("connected", pa.int64()))
 
 
 def _as_links(links: list[tuple[int, int]]) -> pa.RecordBatch:
