@@ -72,10 +72,9 @@ def heavy_weeks(lessons: DataFrame, most_share: float = HEAVY_SHARE) -> DataFram
     There are at most 1 / `most_share` of them, however many lessons there are.
     """
     weeks = lessons.where("student_id is not null").groupBy("student_id", _BUCKET).agg(F.count("*").alias("_n"))
-    total = weeks.agg(F.sum("_n").alias("_all"))
-    limit = F.greatest(F.col("_all") * most_share, F.lit(1))
-    heavy = weeks.join(F.broadcast(total), F.col("_n") > limit)
-    return heavy.select("student_id", _BUCKET, F.ceil(F.col("_n") / limit).cast("int").alias("_parts"))
+    limit = F.greatest(weeks.agg(F.sum("_n")).scalar() * most_share, F.lit(1))
+    heavy = weeks.withColumn("_parts", F.ceil(F.col("_n") / limit).cast("int"))
+    return heavy.where("_parts > 1").select("student_id", _BUCKET, "_parts")
 
 
 def match_lessons(raw_lessons: DataFrame, cycles: DataFrame, most_share: float = HEAVY_SHARE) -> DataFrame:
