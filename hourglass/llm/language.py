@@ -17,7 +17,6 @@ language all texts are `und`.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +29,11 @@ from hourglass.llm.words import slices, text_bytes
 PROFILE_LENGTH = 400
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter; numbers such as ½ or Ⅷ are none."""
+    return any(map(str.isalpha, text or ""))
+
 
 _FOLD = np.full(256, 32, np.uint8)
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
@@ -135,7 +138,7 @@ def predict_language(docs: DataFrame, profiles: dict[str, list[int]], length: in
         for part in slices(batches, "text"):
             data, offsets = text_bytes(part.column("text"))
             found = [
-                nearest(data[offsets[i] : offsets[i + 1]]) if langs and _has_letter(part.column("text")[i]) else (UNKNOWN, 0.0)
+                nearest(data[offsets[i] : offsets[i + 1]]) if langs and has_letter(part.column("text")[i].as_py()) else (UNKNOWN, 0.0)
                 for i in range(len(part))
             ]
             yield pa.RecordBatch.from_arrays(
@@ -144,7 +147,3 @@ def predict_language(docs: DataFrame, profiles: dict[str, list[int]], length: in
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
-
-
-def _has_letter(text: pa.Scalar) -> bool:
-    return text.is_valid and _LETTER.search(text.as_py()) is not None
