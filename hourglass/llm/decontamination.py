@@ -14,8 +14,8 @@ Words are compared in ASCII lower case and consist of digits, letters and all
 characters beyond ASCII.
 
 Defined results: null and empty texts have no words and no hits; an item
-without words is never found; repeated items count by their item_id; empty
-tables give no hits.
+without words is never found; repeated items count by their item_id; repeated
+documents have a row each; empty tables give no hits.
 """
 
 from __future__ import annotations
@@ -105,10 +105,11 @@ class Phrases:
 
 def _search_group(docs: DataFrame, phrases: Phrases) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(phrases)
-    schema = "doc_id long, n_words long, spans array<struct<first:long,last:long,start:long,end:long>>, items array<string>"
+    schema = "doc_id long, text_key long, n_words long, spans array<struct<first:long,last:long,start:long,end:long>>, items array<string>"
     as_arrow = pa.schema(
         [
             ("doc_id", pa.int64()),
+            ("text_key", pa.int64()),
             ("n_words", pa.int64()),
             ("spans", pa.list_(pa.struct([(n, pa.int64()) for n in ("first", "last", "start", "end")]))),
             ("items", pa.list_(pa.string())),
@@ -149,6 +150,7 @@ def _search_group(docs: DataFrame, phrases: Phrases) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
+                    part.column("text_key"),
                     pa.array(np.diff(bounds)),
                     pa.array(spans, as_arrow.field("spans").type),
                     pa.array([sorted(i) for i in items], as_arrow.field("items").type),
@@ -156,7 +158,7 @@ def _search_group(docs: DataFrame, phrases: Phrases) -> DataFrame:
                 schema=as_arrow,
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, schema)
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(search, schema)
 
 
 def _text_origins(part: pa.RecordBatch) -> np.ndarray:
@@ -181,13 +183,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PH
         hits = _search_group(docs, Phrases(items, phrase_words))
         found = hits if found is None else found.union(hits)
     if n_groups == 1:
-        return found
-    gathered = found.groupBy("doc_id").agg(
+        return found.drop("text_key")
+    # Copies of a row have the same hits; each comes once from every group.
+    gathered = found.groupBy("doc_id", "text_key").agg(
+        (F.count("*") / n_groups).cast("int").alias("n_rows"),
         F.first("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        F.array_sort(F.flatten(F.collect_set("spans"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
-    return gathered.withColumn("spans", _merged(F.col("spans")))
+    merged = gathered.select("doc_id", "n_words", _merged(F.col("spans")).alias("spans"), "items", "n_rows")
+    return merged.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows"))).drop("n_rows", "copy")
 
 
 def _merged(spans):

@@ -2,10 +2,12 @@
 
 Each source gets a target number of words.  All its documents enter the mix
 the same certain number of whole copies; the rest of the target is filled by
-a Pareto order sample: documents are ranked by the odds of a random number
-divided by the odds of being included, and taken in that order until the
-words of the rest are reached.  A source thus ends within one document of its
-target, and a rerun takes the same documents.
+a Pareto order sample with unequal chances: documents are ranked by the odds of
+a random number divided by their odds of being included, and taken in that order
+until the words of the rest are reached.  The odds of inclusion grow with the
+square root of a document's size, so that long documents are likelier and short
+ones still come in.  A source thus ends within one document of its target, and a
+rerun takes the same documents.
 
 The sample is described by one row per source (whole copies, and the rank up
 to which one more copy is taken), so applying it needs no join between
@@ -35,14 +37,15 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most_copies: float) -> DataFrame:
-    """One row per source: source, source_size, target.
+    """One row per source: source, source_size, mean_size, target.
 
     `sizes` has source and size.  The sources, in code point order, take the
     `weights` in turn and share `share` times all words; none gets more than
     `most_copies` times its own words, and what it cannot take goes to the
     others by weight.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    mean_size = F.avg(F.when(F.col("size") > 0, F.col("size")))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), mean_size.alias("mean_size"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), F.pmod(place - 1, F.lit(len(weights))) + 1)
     limits = sources.withColumn("weight", weight).withColumn("limit", F.col("source_size") * float(most_copies))
@@ -57,13 +60,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     leveled = limits.withColumn("level", level)
     final = F.max(F.when(F.col("level") <= F.col("limit") / F.col("weight"), F.col("level"))).over(everything)
     target = F.coalesce(F.least(F.col("limit"), final * F.col("weight")), F.col("limit"))
-    return leveled.select("source", "source_size", target.alias("target"))
+    return leveled.select("source", "source_size", "mean_size", target.alias("target"))
 
 
-def pareto_rank(key: Column, chance: Column, seed: int) -> Column:
+def inclusion_odds(size: Column, mean_size: Column, chance: Column) -> Column:
+    """Odds that a document is taken once more: those of its source's `chance`, scaled by the root of its size."""
+    return chance / (1 - chance) * F.sqrt(F.greatest(size, F.lit(1)) / mean_size)
+
+
+def pareto_rank(key: Column, odds: Column, seed: int) -> Column:
     """Random odds divided by the odds of inclusion; the same for the same key and seed."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11).cast("double") + 0.5) / float(1 << 53)
-    return (uniform / (1 - uniform)) / (chance / (1 - chance))
+    return (uniform / (1 - uniform)) / odds
 
 
 def mix_plan(
@@ -73,7 +81,7 @@ def mix_plan(
     most_copies: int = 2,
     seed: int = 17,
 ) -> DataFrame:
-    """One row per source: source, source_size, target, copies, chance, last_rank.
+    """One row per source: source, source_size, mean_size, target, copies, chance, last_rank.
 
     `sizes` has doc_id, source and size.  Each document is taken `copies`
     times, and once more if its rank is at most `last_rank`.
@@ -87,11 +95,11 @@ def mix_plan(
         .withColumn("chance", F.when(F.col("rest") > 0, F.col("rest") / F.col("source_size")))
     )
 
-    open_sources = plan.where("chance is not null").select(F.col("source").alias("of"), "rest", "chance")
+    open_sources = plan.where("chance is not null").select(F.col("source").alias("of"), "rest", "chance", "mean_size")
     ranked = (
         sizes.where("size > 0")
         .join(open_sources, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("rank", pareto_rank(F.col("doc_id"), F.col("chance"), seed))
+        .withColumn("rank", pareto_rank(F.col("doc_id"), inclusion_odds(F.col("size"), F.col("mean_size"), F.col("chance")), seed))
         # rank / (1 + rank) lies between 0 and 1 and keeps the order.
         .withColumn("group", F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_GROUPS))
         .select("of", "rest", "rank", "group", "size")
@@ -117,15 +125,16 @@ def mix_plan(
         .select("of", F.coalesce("taken_rank", F.col("first_rank") * (1 - 1e-12)).alias("last_rank"))
     )
     return plan.join(last, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        "source", "source_size", "target", "copies", "chance", "last_rank"
+        "source", "source_size", "mean_size", "target", "copies", "chance", "last_rank"
     )
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
-    """`docs` with source_size, target and n_copies, the times the mix takes each row."""
+    """`docs`, which have doc_id, source and size, with source_size, target and n_copies, the times the mix takes each row."""
     by_source = plan.withColumnRenamed("source", "plan_source")
+    odds = inclusion_odds(F.col("size"), F.col("mean_size"), F.col("chance"))
     joined = docs.join(by_source, F.col("source").eqNullSafe(F.col("plan_source")))
-    once_more = F.coalesce(pareto_rank(F.col("doc_id"), F.col("chance"), seed) <= F.col("last_rank"), F.lit(False))
+    once_more = F.coalesce(pareto_rank(F.col("doc_id"), odds, seed) <= F.col("last_rank"), F.lit(False))
     return joined.withColumn("n_copies", F.col("copies") + once_more.cast("int")).select(
         *[docs[c] for c in docs.columns], "source_size", "target", "n_copies"
     )
@@ -133,6 +142,6 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, each as often as the mix takes it."""
-    packed = docs.select("doc_id", "source", F.struct(*docs.columns).alias("document"))
+    packed = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("document"))
     repeated = with_copies(packed, plan).where("n_copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
     return repeated.select("document.*")

@@ -4,8 +4,9 @@ The lexicon holds words, and stems that stand for all their endings, which
 labelled toxic documents use and clean ones do not.  It is kept as a trie and
 intersected with Levenshtein automata: the product is one finite automaton
 that accepts every word within one edit of a long enough term.  Words that clean
-texts use, such as crown beside clown, are no misspellings.  All words of a batch
-run through it side by side as array steps, and nearly all leave it after a few
+texts use, such as crown beside clown, are no misspellings.  An edit changes one
+letter of any alphabet, however many bytes it takes.  All words of a batch run
+through it side by side as array steps, and nearly all leave it after a few
 letters.
 
 Each hit is read in its context.  Terms inside quotation marks count as
@@ -67,8 +68,7 @@ class LexiconAutomaton:
         self.correct = np.zeros(0, np.uint64)
         for term in terms:
             node = 0
-            letters = term.rstrip("*~").encode()
-            for letter in letters:
+            for letter in map(ord, term.rstrip("*~")):
                 if letter not in children[node]:
                     children[node][letter] = len(children)
                     children.append({})
@@ -81,9 +81,10 @@ class LexiconAutomaton:
             tolerant[node] |= any(tolerant[child] for child in children[node].values())
 
         letters = sorted({letter for node in children for letter in node})
-        self.symbol = np.zeros(256, np.int64)
+        # The last place stands for all letters beyond those of the terms.
+        self.symbol = np.zeros(max([255, *letters]) + 2, np.int64)
         self.symbol[letters] = np.arange(1, len(letters) + 1)
-        self.symbol = self.symbol[LOWER_CASE]
+        self.symbol[:128] = self.symbol[LOWER_CASE[:128]]
 
         def closed(positions: set[tuple[int, int]]) -> frozenset:
             """With those that are reached by leaving out a letter of the term."""
@@ -124,14 +125,17 @@ class LexiconAutomaton:
 
     def match(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Indexes of the accepted words in order, and EXACT or EDITED for each."""
-        at = words.start.copy()
+        begins = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+        letters = np.frombuffer(words.data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        symbols = self.symbol[np.minimum(letters, len(self.symbol) - 1)]
+        at, end = begins[words.start], begins[words.end]
         word = np.arange(len(at))
         state = np.ones(len(at), np.int32)
         found, kinds = [], []
         while len(word):
-            state = self.next[state, self.symbol[words.data[at]]]
+            state = self.next[state, symbols[at]]
             at += 1
-            ended = at == words.end[word]
+            ended = at == end[word]
             kind = self.accept[state]
             hit = ended & (kind > 0)
             found.append(word[hit])
@@ -153,7 +157,7 @@ class ToxicityModel:
 
 
 def hit_features(automaton: LexiconAutomaton, texts: pa.Array) -> np.ndarray:
-    """Counts per text as in FEATURES, each at most 8."""
+    """Counts per text as in FEATURES."""
     texts = pc.replace_substring_regex(texts, QUOTATION_MARK, '"')
     words = split_words(texts, ALPHANUMERIC, LOWER_CASE)
     features = np.zeros((len(texts), len(FEATURES)), np.int64)
@@ -174,7 +178,7 @@ def hit_features(automaton: LexiconAutomaton, texts: pa.Array) -> np.ndarray:
         own, of = found[plain], text[plain]
         last = np.searchsorted(own, np.minimum(own + WINDOW_WORDS, np.searchsorted(words.text, of, side="right")))
         np.maximum.at(features[:, 3], of, last - np.arange(len(own)))
-    return np.minimum(features, 8)
+    return features
 
 
 def _design(features: np.ndarray) -> np.ndarray:
@@ -312,7 +316,7 @@ def fit_toxicity(examples: DataFrame, min_contexts: int = 4, min_precision: floa
 
     schema = ", ".join(f"{name} long" for name in FEATURES) + ", toxic int"
     counted = known.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(count, schema)
-    # Few distinct counts exist, as each is at most 8.
+    # Texts with the same counts are one cell, and the examples are bounded in number.
     cells = counted.groupBy(*FEATURES, "toxic").count().collect()
     return ToxicityModel(automaton, terms, _fit_weights(cells))
 

@@ -136,6 +136,35 @@ def test_decontamination(spark, docs, texts, nothing):
     assert decontamination.benchmark_hits(docs, benchmark.where("item_id < 0")).where(F.size("spans") > 0).count() == 0
 
 
+@pytest.mark.parametrize("group_bytes", [1 << 20, 900])
+def test_decontamination_by_brute_force(spark, group_bytes):
+    rng = random.Random(9)
+    # Made-up items, and documents that hold parts of them; few words, so that much recurs.
+    items = {f"i{n}": [f"w{rng.randrange(30)}" for _ in range(rng.choice([3, 9, 10, 25]))] for n in range(30)}
+    texts = {}
+    for n in range(60):
+        item = rng.choice(list(items.values()))
+        at = rng.randrange(len(item))
+        texts[n] = [*made_up_words(rng, rng.randrange(9)), *item[at : at + 14], *made_up_words(rng, 3), *item]
+    rows = [(n, " ".join(w).upper()) for n, w in texts.items()]
+    # Repeated rows stay repeated, and one id may have two texts.
+    docs = spark.createDataFrame([*rows, *rows[:7], rows[0], (1, None), (1, "other")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, ",".join(w)) for i, w in items.items()], "item_id string, text string")
+    expected = collections.Counter({(1, 0, 0, ()): 1, (1, 1, 0, ()): 1})
+    for n, text in [*texts.items(), *list(texts.items())[:7], (0, texts[0])]:
+        hit, found = set(), set()
+        for item, words in items.items():
+            size = min(10, len(words))
+            windows = {tuple(words[k : k + size]) for k in range(len(words) - size + 1)}
+            for k in range(len(text) - size + 1):
+                if tuple(text[k : k + size]) in windows:
+                    hit |= set(range(k, k + size))
+                    found.add(item)
+        expected[(n, len(text), len(hit), tuple(sorted(found)))] += 1
+    hits = decontamination.benchmark_hits(docs, benchmark, group_bytes=group_bytes).withColumn("n_hit", decontamination.n_hit_words(F.col("spans")))
+    assert collections.Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in hits.collect()) == expected
+
+
 def test_token_table_round_trip(docs, texts, nothing):
     from tokenizers import Tokenizer
 
@@ -196,6 +225,12 @@ def test_toxicity_of_misspellings_beside_clean_words(spark):
     assert toxic_among(spark, ["clown", "trash", "idiot", "idiots"], clean, misspelled + clean) == misspelled
 
 
+def test_toxicity_of_misspellings_beyond_ascii(spark):
+    # A letter left out, doubled, and changed; two changes are too many.
+    misspelled = ["идот", "идиотт", "идирт"]
+    assert toxic_among(spark, ["идиот"], ["слово"], [*misspelled, "ИДирр", "слово", "идея"]) == misspelled
+
+
 def test_toxicity_of_a_word_that_begins_clean_ones(spark):
     assert toxic_among(spark, ["hell"], ["hello", "helloes"], ["hell", "hello", "helloes"]) == ["hell"]
 
@@ -244,6 +279,19 @@ def test_source_mix(spark):
     assert mixing.with_copies(sizes.where("size < 0"), mixing.mix_plan(sizes.where("size < 0"))).count() == 0
 
 
+def test_source_mix_takes_long_documents_more_often(spark):
+    sizes = spark.createDataFrame([(i, "a", 10 if i % 2 else 90) for i in range(20_000)], "doc_id long, source string, size long")
+    plan = mixing.mix_plan(sizes, share=0.5)
+    taken = dict(mixing.with_copies(sizes, plan).groupBy("size").agg(F.avg("n_copies")).collect())
+    odds = {size: share / (1 - share) for size, share in taken.items()}
+    # Nine times the size gives three times the odds.
+    assert odds[90] / odds[10] == pytest.approx(3, rel=0.15)
+    docs = sizes.select("*", F.repeat(F.lit("w "), F.col("size").cast("int")).alias("text"))
+    mixed = mixing.mixed_documents(docs, plan)
+    assert mixed.columns == docs.columns
+    assert mixed.agg(F.sum("size")).first()[0] == pytest.approx(0.5 * 1_000_000, abs=90)
+
+
 def test_vector_join(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(8, 16))
