@@ -20,6 +20,8 @@ one shuffle of the lesson table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,13 +79,16 @@ def heavy_weeks(lessons: DataFrame, most_share: float = HEAVY_SHARE) -> DataFram
     return heavy.where("_parts > 1").select("student_id", _BUCKET, "_parts")
 
 
-def match_lessons(raw_lessons: DataFrame, cycles: DataFrame, most_share: float = HEAVY_SHARE) -> DataFrame:
+def match_lessons(
+    raw_lessons: DataFrame, cycles: DataFrame, most_share: float = HEAVY_SHARE, cycle_columns: Sequence[str] = CYCLE_SIDE
+) -> DataFrame:
     """Each lesson with every covering cycle, and the number of covers.
 
     Exact repeated lessons count once.  A lesson without cover, including
     one without student or booking time, keeps one row with NULL cycle
     columns and `cycle_overlap_lessons` 0.  The result also carries the
-    covering cycle's bounds and hours, and an internal bucket column.
+    covering cycle's bounds and hours, or other `cycle_columns` that include
+    these, and an internal bucket column.
     """
     lessons = stage_lessons(raw_lessons).withColumn(_BUCKET, _week_bucket("booked_at"))
     # Few rows by construction, so both sides can look them up in place.
@@ -101,7 +106,7 @@ def match_lessons(raw_lessons: DataFrame, cycles: DataFrame, most_share: float =
             F.col("student_id").alias("_c_student_id"),
             F.col(_BUCKET).alias("_c_bucket"),
             F.explode(F.sequence(F.lit(0).cast("long"), n_parts.cast("long") - 1)).alias("_c_part"),
-            *CYCLE_SIDE,
+            *cycle_columns,
         )
     )
     cond = (

@@ -9,12 +9,14 @@ its DataFrame with the documented columns.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.config import DEFAULT_CONFIG
-from hourglass.functions.dates import monday_week_start
+from hourglass.functions.dates import midnight_lit, monday_week_start
 from hourglass.operators import checks, cohorts, daily, diagnostics, renewals, reports, totals
 from hourglass.operators.allocation import ALLOCATION_COLUMNS, LEDGER_COLUMNS
 from hourglass.plans import build
@@ -140,6 +142,33 @@ def lesson_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return _models(spark, source_dir).ledger.select(LEDGER_COLUMNS)
 
 
+def strict_fifo_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _models(spark, source_dir).strict_ledger
+
+
+# Days for which bought hours might stay valid.
+VALIDITY_DAYS = (14, 28, 42, 56, 84)
+
+
+def cycle_length_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breakage and revenue of the same cycles for each number of days that hours might stay valid.
+
+    Only cycles that would be over in every case are compared.
+    """
+    from hourglass.operators.strict_ledger import validity_outcome
+
+    published = _models(spark, source_dir)
+    over = F.col("valid_from") + F.make_dt_interval(F.lit(max(VALIDITY_DAYS))) <= midnight_lit(published.cfg.as_of)
+    compared = published.cycles.where((F.col("hours_purchased") > 0) & over).join(published.stg_students, "student_id", "left_semi")
+    rows = []
+    for days in VALIDITY_DAYS:
+        cfg = replace(published.cfg, cycle_days=days)
+        models = Models(spark, published.raw, cfg, work_dir=job_folder(spark, f"valid_{days}_days"))
+        outcome = validity_outcome(models.strict_ledger, compared, cfg.commission_rate)
+        rows.append(outcome.select(F.lit(days).alias("cycle_days"), "*"))
+    return reduce(DataFrame.union, rows)
+
+
 # daily table and its parts ---------------------------------------------------------
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.config import DEFAULT_CONFIG, BreakageConfig
-from hourglass.operators import allocation, cycles, daily, staging
+from hourglass.operators import allocation, cycles, daily, staging, strict_ledger
 from hourglass.sources.raw import RawTables, read_raw_tables
 from hourglass.sources.tables import finished_table, publish_table
 
@@ -120,6 +120,12 @@ class Models:
     def ledger(self) -> DataFrame:
         return self.ledger_full.select(allocation.LEDGER_COLUMNS)
 
+    @cached_property
+    def strict_ledger(self) -> DataFrame:
+        """The ledger in which no cycle gives more than its hours."""
+        covered = self._keep(strict_ledger.covered_lessons(self.raw.lessons, self.cycles), "lessons_with_cycles")
+        return self._keep(strict_ledger.strict_ledger(covered), "strict_ledger")
+
     # daily ---------------------------------------------------------------
     @cached_property
     def profile(self) -> DataFrame:
