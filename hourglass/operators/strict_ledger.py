@@ -66,7 +66,7 @@ def covered_lessons(raw_lessons: DataFrame, cycles: DataFrame) -> DataFrame:
     """Each lesson of more than 0 hours with the cycles that cover it, oldest first; none for some."""
     places = ["line_start", "line_end"]
     matches = match_lessons(raw_lessons, lined_up(cycles), cycle_columns=[*CYCLE_SIDE, *places]).where("hours_booked > 0")
-    cycle = F.when(F.col("payment_rk").isNotNull(), F.struct("payment_rk", *places, "price_per_hour_usd"))
+    cycle = F.when(F.col("payment_rk").isNotNull(), F.struct("payment_rk", *places, *CYCLE_SIDE[1:]))
     lessons = matches.groupBy("student_id", "lesson_id", "booked_at", "hours_booked").agg(F.array_sort(F.collect_list(cycle)).alias("cover"))
     first, last = F.get("cover", F.lit(0)), F.get("cover", F.size("cover") - 1)
     return lessons.select(
@@ -120,7 +120,8 @@ def strict_ledger(lessons: DataFrame) -> DataFrame:
     """One row per lesson and cycle that gives it hours, and one for hours that no cycle can give.
 
     `lessons` are those of `covered_lessons`; they are read several times, so pass
-    a stored table.
+    a stored table.  Beside STRICT_COLUMNS, rows have the bounds and hours of their
+    cycle.
     """
     covered = lessons.where(F.size("cover") > 0)
     summed = running_totals(
@@ -141,8 +142,8 @@ def strict_ledger(lessons: DataFrame) -> DataFrame:
         return F.struct(
             cycle["payment_rk"].alias("payment_rk"),
             (upto - F.greatest(F.col("from"), cycle["line_start"])).alias("given"),
-            cycle["price_per_hour_usd"].alias("price_per_hour_usd"),
             (cycle["line_end"] - upto).alias("left"),
+            *(cycle[name].alias(name) for name in CYCLE_SIDE[1:]),
         )
 
     shares = F.filter(F.transform("cover", share), lambda s: s["given"] > 0)
@@ -151,7 +152,7 @@ def strict_ledger(lessons: DataFrame) -> DataFrame:
     lacking = placed.select(*lesson, (F.col("asked") - F.col("to") + F.col("from")).alias("given")).where("given > 0")
     uncovered = lessons.where(F.size("cover") == 0).select(*lesson, F.col("asked").alias("given"))
     rows = given.unionByName(lacking.union(uncovered), allowMissingColumns=True)
-    return rows.withColumns({"hours_allocated": _hours(F.col("given")), "remaining_cycle_hours": _hours(F.col("left"))}).select(STRICT_COLUMNS)
+    return rows.withColumns({"hours_allocated": _hours(F.col("given")), "remaining_cycle_hours": _hours(F.col("left"))}).drop("given", "left")
 
 
 def validity_outcome(ledger: DataFrame, cycles: DataFrame, commission_rate: float) -> DataFrame:

@@ -19,6 +19,7 @@ from hourglass.config import DEFAULT_CONFIG
 from hourglass.functions.dates import midnight_lit, monday_week_start
 from hourglass.operators import checks, cohorts, daily, diagnostics, renewals, reports, totals
 from hourglass.operators.allocation import ALLOCATION_COLUMNS, LEDGER_COLUMNS
+from hourglass.operators.strict_ledger import STRICT_COLUMNS, validity_outcome
 from hourglass.plans import build
 from hourglass.plans.models import Models
 from hourglass.session import job_folder, table_location
@@ -143,7 +144,7 @@ def lesson_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def strict_fifo_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _models(spark, source_dir).strict_ledger
+    return _models(spark, source_dir).strict_ledger.select(STRICT_COLUMNS)
 
 
 # Days for which bought hours might stay valid.
@@ -155,8 +156,6 @@ def cycle_length_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Only cycles that would be over in every case are compared.
     """
-    from hourglass.operators.strict_ledger import validity_outcome
-
     published = _models(spark, source_dir)
     over = F.col("valid_from") + F.make_dt_interval(F.lit(max(VALIDITY_DAYS))) <= midnight_lit(published.cfg.as_of)
     compared = published.cycles.where((F.col("hours_purchased") > 0) & over).join(published.stg_students, "student_id", "left_semi")
@@ -425,6 +424,12 @@ def forecast_error_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return diagnostics.forecast_error_by_day(_models(spark, source_dir).mart)
 
 
+def daily_revenue_and_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commission, breakage and the value of unused prepaid hours by calendar day."""
+    m = _models(spark, source_dir)
+    return totals.daily_balance(daily.breakage_days(m.known_cycle_facts, m.cfg), m.latest)
+
+
 def student_lifetime_breakage(spark: SparkSession, source_dir: str) -> DataFrame:
     return diagnostics.student_lifetime_breakage(_models(spark, source_dir).latest)
 
@@ -450,6 +455,15 @@ def build_all_models(spark: SparkSession, source_dir: str) -> DataFrame:
     return _published(spark, source_dir, "all_models", build.build_all_models)
 
 
+def clean_breakage_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breakage by month as published, and as rebuilt from rows that break no assertion and without overdrawn cycles."""
+    from hourglass.plans.clean import build_clean_breakage
+
+    published = _models(spark, source_dir)
+    clean = _published(spark, source_dir, "clean_breakage", lambda _, __, folder: build_clean_breakage(spark, published.raw, folder))
+    return totals.monthly_changes(published.latest, clean, ("published", "clean"))
+
+
 def publish_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return replace_table(_models(spark, source_dir).cycles, table_location(spark, "fct_student_paid_hours"))
 
@@ -491,6 +505,16 @@ def feed_upsert_lessons(spark: SparkSession, source_dir: str) -> DataFrame:
     return replace_table(merged, table_location(spark, "raw_lessons"))
 
 
+def lesson_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each lesson, stored as a table, with the delivered line that brought it."""
+    from hourglass.operators import feeds
+    from hourglass.sources.raw import read_table
+
+    valid, _ = _load_files(spark, source_dir, "lessons")
+    versions = feeds.lesson_versions(read_table(spark, source_dir, "raw_lessons"), valid)
+    return replace_table(versions, table_location(spark, "lesson_history"))
+
+
 def feed_upsert_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     from hourglass.operators import feeds
     from hourglass.sources.raw import read_table
@@ -550,6 +574,12 @@ def replay_dates() -> list:
     return month_end_dates(REPLAY_FIRST_MONTH, last_month_end) + [DEFAULT_CONFIG.as_of]
 
 
+def subscriber_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Students who became active, came back or lapsed between month ends, by acquisition channel."""
+    m = _models(spark, source_dir)
+    return renewals.subscriber_movement(m.raw.students, m.cycles, replay_dates())
+
+
 def as_of_replay_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     from hourglass.operators import backtest
 

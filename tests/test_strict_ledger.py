@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from hourglass.operators.strict_ledger import STRICT_COLUMNS
 from hourglass.plans import jobs
 from tests.conftest import make_models, student, ts
 
@@ -16,7 +17,7 @@ START = dt.datetime(2025, 6, 1)
 def test_strict_ledger_of_one_lesson(spark, work_dir):
     payments = [(1, 1, ts("2025-06-01 00:00:00"), 2, Decimal(10)), (2, 1, ts("2025-06-10 00:00:00"), 8, Decimal(12))]
     lessons = [(1, 1, ts("2025-06-05 00:00:00"), Decimal(1)), (2, 1, ts("2025-06-11 00:00:00"), Decimal(2))]
-    rows = make_models(spark, work_dir, [student(1)], payments, lessons).strict_ledger.orderBy("lesson_id", "payment_rk").collect()
+    rows = make_models(spark, work_dir, [student(1)], payments, lessons).strict_ledger.select(STRICT_COLUMNS).orderBy("lesson_id", "payment_rk").collect()
     assert [tuple(r)[3:] for r in rows] == [(1, 1, 10, 1), (1, 1, 10, 0), (2, 1, 12, 7)]
 
 
