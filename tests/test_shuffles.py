@@ -3,7 +3,10 @@
 from decimal import Decimal
 from pathlib import Path
 
-from hourglass.operators import daily
+from pyspark.sql import functions as F
+
+from hourglass.operators import checks, daily
+from hourglass.plans import jobs
 from tests.conftest import make_models, student, ts
 
 
@@ -33,3 +36,24 @@ def test_reports_on_cycles_do_not_store_the_ledger(spark, work_dir):
     assert models.latest.count() == 9
     assert (Path(models.work_dir) / "known_cycle_facts").exists()
     assert not (Path(models.work_dir) / "fct_lessons").exists()
+
+
+def test_jobs_that_read_the_days_once_do_not_store_them(spark, work_dir, monkeypatch):
+    models = _models(spark, work_dir)
+    monkeypatch.setattr(jobs, "_models", lambda *_: models)
+    for job in (jobs.forecast_error_by_day, jobs.segment_filter, jobs.mart_properties):
+        assert job(spark, "").count()
+    assert not (Path(models.work_dir) / "student_breakage_daily").exists()
+
+
+def test_laws_count_the_days_that_break_them(spark, work_dir):
+    models = _models(spark, work_dir)
+    first = (F.col("student_id") == 1) & (F.col("payment_rk") == 1)
+    broken = models.days.withColumns(
+        {
+            "actual_breakage": F.when(first & (F.col("days_elapsed_in_cycle") == 3), 99.0).otherwise(F.col("actual_breakage")),
+            "avg_actual_breakage_last_3_cycles": F.when(first & (F.col("days_elapsed_in_cycle") < 5), 1.0),
+        }
+    )
+    laws = {r.law: r.n_violations for r in checks.mart_properties(broken).collect()}
+    assert (laws["actual_constant"], laws["trailing_not_partial"], laws["revenue_identity"]) == (28, 4, 0)
