@@ -22,6 +22,7 @@ from hourglass.llm import (
     url_filter,
     vector_join,
 )
+from hourglass.sources.scratch import Scratch
 
 
 def made_up_words(rng, n):
@@ -120,6 +121,18 @@ def test_similar_sets_share_signatures():
             assert len(np.intersect1d(one, other)) >= least
 
 
+def test_a_crowd_of_sets_is_a_family_and_not_pairs(spark):
+    # Made-up signatures: 200 sets share the same ten, and two others share just enough.
+    crowd = [(0, i, s, False) for i in range(200) for s in range(10)]
+    two = [(0, i, s, False) for i in (1000, 1001) for s in range(100, 100 + set_join.LEAST_SHARED)]
+    scratch = Scratch(spark, "crowd")
+    rows = scratch.save(spark.createDataFrame(crowd + two, "block long, id long, signature long, few boolean"))
+    families, pairs = set_join._candidates(rows, scratch)
+    assert [(r.id_1, r.id_2) for r in pairs.collect()] == [(1000, 1001)]
+    assert {(r.family, r.size) for r in families.collect()} == {(0, 200)}
+    assert families.count() == 200
+
+
 def test_decontamination(spark, docs, texts, nothing):
     item = texts[0].upper().split()
     benchmark = spark.createDataFrame(
