@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,6 +199,21 @@ def test_token_table_round_trip(docs, texts, nothing):
     assert token_table.read_token_table(token_table.token_table(nothing, path)).count() == 0
 
 
+def test_token_ids_with_little_memory_for_pieces(monkeypatch):
+    """Pieces that take each other's places, given to the tokenizer a few at a time, keep their ids."""
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_table, "SLOTS", 4)
+    monkeypatch.setattr(token_table, "PIECES_AT_ONCE", 3)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = token_table._PieceEncoder(path)
+    texts = ["one two three, four five six seven", "seven six two two one", "", "eight (nine) one two"]
+    expected = [[*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 0] for text in texts]
+    for _ in range(2):
+        ids, n_ids = encoder.encode(pa.array(texts), 0)
+        assert [part.tolist() for part in np.split(ids, np.cumsum(n_ids)[:-1])] == expected
+
+
 def test_language(spark, nothing):
     made_up = {"xx": "the cat and the dog sat", "yy": "der hund und die katze sass"}
     known = spark.createDataFrame([(text, lang) for lang, text in made_up.items()] + [(None, "xx"), ("abc", None)], "text string, lang string")
