@@ -31,6 +31,18 @@ def test_history_and_averages_need_no_shuffle_of_their_own(spark, work_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_days_with_lessons_are_gathered_once_for_each_student(spark, work_dir):
+    payments = [(1, 1, ts("2026-01-02 09:00:00"), 8, Decimal(9)), (2, 1, ts("2026-02-02 09:00:00"), 8, Decimal(9)), (3, 2, ts("2026-02-02 09:00:00"), 8, Decimal(9))]
+    lessons = [(i, 1 + i % 2, ts(f"2026-0{1 + i % 4 // 2}-{10 + i} 10:00:00"), Decimal(1)) for i in range(12)]
+    models = make_models(spark, work_dir, [student(1), student(2)], payments, lessons)
+    usage = daily.cycle_usage(models.cycles, models.ledger, models.cfg)
+    plan = usage._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list(") == 1
+    hours = {(r.student_id, r.payment_rk): sum((r._usage_map or {}).values()) for r in usage.collect()}
+    used = models.ledger.groupBy("student_id", "payment_rk").agg(F.sum("hours_allocated").alias("hours")).collect()
+    assert used and {k: v for k, v in hours.items() if v} == {(r.student_id, r.payment_rk): r.hours for r in used}
+
+
 def test_reports_on_cycles_do_not_store_the_ledger(spark, work_dir):
     models = _models(spark, work_dir)
     assert models.latest.count() == 9
