@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -62,3 +63,11 @@ def test_cycle_length_scenarios(spark, sf001):
     for r in rows:
         assert r.hours_used + r.breakage_hours == pytest.approx(r.hours_purchased)
         assert r.total_revenue_usd == pytest.approx(r.breakage_usd + r.commission_usd)
+
+
+def test_a_job_that_reads_the_ledger_once_stores_only_its_lessons(spark, work_dir, monkeypatch):
+    payments = [(1, 1, ts("2025-06-01 00:00:00"), 2, Decimal(10))]
+    models = make_models(spark, work_dir, [student(1)], payments, [(1, 1, ts("2025-06-05 00:00:00"), Decimal(1))])
+    monkeypatch.setattr(jobs, "_models", lambda *_: models)
+    assert jobs.strict_fifo_ledger(spark, "").count() == 1
+    assert {path.name for path in Path(models.work_dir).iterdir()} == {"fct_student_paid_hours", "lessons_with_cycles"}
